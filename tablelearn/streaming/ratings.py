@@ -4,11 +4,15 @@ One micro-batch sink (``foreachBatch``) does the work of each batch:
 
 1. Split the batch into valid rows and quarantined rows (with their reason).
 2. Drop exact repeats within the batch, then anti-join the batch against the clean rows already
-   written for the same days (partition-pruned), so repeats are dropped across batches too, however
-   late they arrive. Nothing is dropped for lateness: there is no watermark.
-3. Write the new clean rows and the quarantined rows under ``batch=<id>``, overwriting that folder.
-4. Optionally recompute the daily counts of the days the batch touched and overwrite just those
-   day partitions of the daily table.
+   written for the same months (partition-pruned), so repeats are dropped across batches too,
+   however late they arrive. Nothing is dropped for lateness: there is no watermark.
+3. Write the new clean rows (one file per month) and the quarantined rows under ``batch=<id>``,
+   overwriting that folder.
+4. Optionally recompute the daily counts of the months the batch touched and overwrite just those
+   month partitions of the daily table.
+
+Month partitions keep the folder count at about 12 per year per batch while still pruning the
+anti-join and the daily refresh to the period a batch touches.
 
 Source offsets and batch ids live in the checkpoint. A batch replayed after a failure has the same id
 and the same rows; it ignores its own earlier output in step 2 and overwrites it in step 3, so a
@@ -29,10 +33,14 @@ from tablelearn.sources.tables import SCHEMAS
 CLEAN_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
     T.StructField("rating", T.DoubleType()), T.StructField("rated_at", T.TimestampNTZType()),
-    T.StructField("batch", T.LongType()), T.StructField("day", T.DateType()),
+    T.StructField("batch", T.LongType()), T.StructField("month", T.StringType()),
 ])
 
 
+def month_of(ts):
+    return F.date_format(ts, "yyyy-MM")
+
+
 def read_rating_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Rating files appended to ``folder`` as a stream with the declared raw schema."""
@@ -71,18 +79,21 @@ class RatingBatchSink:
         spark = batch.sparkSession
         batch = batch.persist()
         quarantined_ratings(batch).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
-        rows = clean_ratings(batch).withColumn("day", F.to_date("rated_at")).persist()
-        days = [r["day"] for r in rows.select("day").distinct().collect()]
-        if days:
+        rows = clean_ratings(batch).withColumn("month", month_of(F.col("rated_at"))).persist()
+        months = [r["month"] for r in rows.select("month").distinct().collect()]
+        if months:
             seen = _existing(spark, self.clean_path)
             if seen is not None:
-                seen = seen.filter(F.col("day").isin(days) & (F.col("batch") != batch_id)).select(*CLEAN_COLUMNS, "day")
-                rows = rows.join(seen, on=CLEAN_COLUMNS + ["day"], how="left_anti")
-        rows.write.mode("overwrite").partitionBy("day").parquet(f"{self.clean_path}/batch={batch_id}")
-        if self.daily and days:
-            all_rows = spark.read.schema(CLEAN_SCHEMA).parquet(self.clean_path).filter(F.col("day").isin(days))
-            (daily_counts(all_rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day").parquet(self.daily_path))
+                seen = seen.filter(F.col("month").isin(months) & (F.col("batch") != batch_id)) \
+                    .select(*CLEAN_COLUMNS, "month")
+                rows = rows.join(seen, on=CLEAN_COLUMNS + ["month"], how="left_anti")
+        (rows.repartition("month").write.mode("overwrite").partitionBy("month")
+         .parquet(f"{self.clean_path}/batch={batch_id}"))
+        if self.daily and months:
+            touched = spark.read.schema(CLEAN_SCHEMA).parquet(self.clean_path).filter(F.col("month").isin(months))
+            daily = daily_counts(touched).withColumn("month", F.date_format("day", "yyyy-MM"))
+            (daily.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("month").parquet(self.daily_path))
         rows.unpersist()
         batch.unpersist()
 
@@ -109,7 +120,7 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_daily(spark: SparkSession, out: str) -> DataFrame:
-    schema = "n_ratings bigint, n_users bigint, mean_rating double, day date"
+    schema = "day date, n_ratings bigint, n_users bigint, mean_rating double, month string"
     return spark.read.schema(schema).parquet(f"{out}/daily_counts").select("day", "n_ratings", "n_users",
                                                                            "mean_rating")
 
