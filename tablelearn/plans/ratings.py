@@ -211,3 +211,26 @@ def user_rating_history(spark: SparkSession, data_dir: str, user_ids: Sequence[i
     ranked = rank_within(chosen, ["user_id"],
                          [F.col("rated_at").desc(), F.col("item_id").asc(), F.col("rating").desc()])
     return ranked.select("user_id", "rank", "item_id", "rating", "rated_at")
+
+
+FILM_RATING_SUMMARY_SQL = f"""
+SELECT c.item_id, coalesce(f.title, 'NA') AS title, count(*) AS n_ratings, avg(c.rating) AS mean_rating,
+       count(DISTINCT c.user_id) AS n_users
+FROM {_CLEAN_SQL} c LEFT JOIN films f ON f.item_id = c.item_id
+GROUP BY c.item_id, f.title
+"""
+
+
+def film_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated film: title ('NA' when unknown), clean ratings, mean rating and distinct raters.
+
+    The per-film aggregate is partial on the map side, so a film holding a large share of all
+    ratings does not land in one task; titles are attached after the aggregate.
+    """
+    from tablelearn.plans.films import lookup_titles
+
+    per_film = read_clean_ratings(spark, data_dir).groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"),
+        F.count_distinct("user_id").alias("n_users"))
+    titled = lookup_titles(per_film, read_table(spark, data_dir, "films").select("item_id", "title"))
+    return titled.select("item_id", "title", "n_ratings", "mean_rating", "n_users")

@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str) -> DataFrame:
-    """Read headerless ``sep``-separated text with a declared schema.
+    """Read headerless ``sep``-separated lines with a declared schema.
 
-    Quotes are ordinary characters (they stay in the values), and an empty field stays an
-    empty string instead of becoming null, so distinct counts see it as a value.
+    Each line is split at every ``sep``; quotes are ordinary characters (they stay in the values),
+    an empty field stays an empty string, fields are cast to the declared types by position and
+    missing trailing fields are null.
     """
-    df = spark.read.csv(path, schema=schema, sep=sep, quote="", escape="", header=False,
-                        emptyValue="", nullValue=None, mode="PERMISSIVE")
-    return df
+    fields = F.split(F.col("value"), re.escape(sep), -1)
+    cols = []
+    for i, f in enumerate(schema.fields):
+        raw = F.get(fields, i)
+        cols.append((raw if isinstance(f.dataType, T.StringType) else raw.cast(f.dataType)).alias(f.name))
+    return spark.read.text(path).select(*cols)
 
 
 def scan_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """One ``(path, text)`` row per file matching ``pattern``; the text is kept byte for byte."""
-    df = spark.read.text(pattern, wholetext=True)
-    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+    """One ``(path, text)`` row per file matching ``pattern``.
+
+    The bytes are decoded as UTF-8 and kept otherwise unchanged (line ends, blanks and case).
+    Spark's file sources skip zero-length files, so an empty file yields no row here.
+    """
+    df = spark.read.format("binaryFile").load(pattern)
+    return df.select("path", F.decode(F.col("content"), "UTF-8").alias("text"))
 
 
 def file_manifest(spark: SparkSession, pattern: str) -> DataFrame:
@@ -38,6 +48,6 @@ def strip_scheme(path: Column, scheme: str = "file:") -> Column:
 def scan_dictionary(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
     """Read ``name<sep>index`` lines as ``(genre, genre_idx)``, dropping blank lines."""
     lines = spark.read.text(path)
-    parts = F.split(F.col("value"), F.lit(sep), 2)
+    parts = F.split(F.col("value"), re.escape(sep), 2)
     return (lines.filter(F.length(F.trim(F.col("value"))) > 0)
             .select(parts.getItem(0).alias("genre"), parts.getItem(1).try_cast("int").alias("genre_idx")))
