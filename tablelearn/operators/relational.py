@@ -1,0 +1,40 @@
+"""Small relational operators: positional projection, key filters, keyed subtraction, distinct
+values and an ordered preview."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def project_fields(df: DataFrame, positions: int | slice | Sequence[int]) -> DataFrame:
+    """Select columns by position or slice; negative positions count from the end."""
+    cols = df.columns
+    if isinstance(positions, slice):
+        chosen = cols[positions]
+    elif isinstance(positions, int):
+        chosen = [cols[positions]]
+    else:
+        chosen = [cols[p] for p in positions]
+    return df.select(*chosen)
+
+
+def filter_by_key(df: DataFrame, col: str, values: Sequence) -> DataFrame:
+    """Rows whose ``col`` equals one of ``values`` (a filter Spark pushes to the scan)."""
+    return df.filter(F.col(col).isin(list(values)))
+
+
+def subtract_by_key(df: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key is absent from ``other``; duplicates on the left are kept."""
+    return df.join(other.select(*([keys] if isinstance(keys, str) else keys)), on=keys, how="left_anti")
+
+
+def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.select(*cols).distinct()
+
+
+def preview(df: DataFrame, n: int, order_by: Sequence[Column]) -> DataFrame:
+    """The first ``n`` rows in a required order (a distributed take-ordered)."""
+    return df.orderBy(*order_by).limit(n)

@@ -1,0 +1,14 @@
+from pyspark.sql import functions as F
+
+from tablelearn.operators.relational import distinct_values, filter_by_key, preview, project_fields, subtract_by_key
+
+
+def test_relational_helpers(spark):
+    df = spark.createDataFrame([(1, "a", 2.0), (2, "b", 3.0), (2, "b", 3.0), (3, "c", 1.0)], "k int, s string, v double")
+    assert project_fields(df, -1).columns == ["v"]
+    assert project_fields(df, slice(0, 2)).columns == ["k", "s"]
+    assert sorted(r["k"] for r in filter_by_key(df, "k", [2, 9]).collect()) == [2, 2]
+    other = spark.createDataFrame([(1,), (3,)], "k int")
+    assert sorted(r["k"] for r in subtract_by_key(df, other, "k").collect()) == [2, 2]
+    assert distinct_values(df, ["k", "s"]).count() == 3
+    assert [r["k"] for r in preview(df, 2, [F.col("v").desc(), F.col("k")]).collect()] == [2, 2]
