@@ -164,3 +164,54 @@ def logistic_page_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     hpr, hroc = curve_areas(scored, "label", "prediction")
     return spark.createDataFrame([(pr, roc, hpr, hroc)],
                                  "area_pr double, area_roc double, hard_area_pr double, hard_area_roc double")
+
+
+NAIVE_BAYES_PAGES_SQL = f"""
+WITH c AS {_CLEAN_SQL},
+x AS (SELECT urlid, unnest(features_nonneg) AS v, unnest(generate_series(1, len(features_nonneg))) AS j FROM c),
+xl AS (SELECT x.*, c.label FROM x JOIN c USING (urlid)),
+sums AS (SELECT label AS cls, j, sum(v) AS s FROM xl GROUP BY label, j),
+tot AS (SELECT cls, sum(s) AS t FROM sums GROUP BY cls),
+cnt AS (SELECT label AS cls, count(*) AS n_c FROM c GROUP BY label),
+theta AS (SELECT sums.cls, j, ln((s + 1.0) / (t + 22.0)) AS th FROM sums JOIN tot USING (cls)),
+prior AS (SELECT cls, ln((n_c + 1.0) / ((SELECT count(*) FROM c) + (SELECT count(*) FROM cnt))) AS p FROM cnt),
+sc AS (SELECT x.urlid, theta.cls, sum(theta.th * x.v) AS dot FROM x JOIN theta USING (j) GROUP BY x.urlid, theta.cls),
+wide AS (SELECT sc.urlid, max(CASE WHEN sc.cls = 0 THEN dot + p END) AS score_0,
+                max(CASE WHEN sc.cls = 1 THEN dot + p END) AS score_1
+         FROM sc JOIN prior USING (cls) GROUP BY sc.urlid)
+SELECT c.urlid, c.label, w.score_0, w.score_1,
+       CASE WHEN w.score_0 IS NULL THEN 1.0 WHEN w.score_1 IS NULL THEN 0.0
+            WHEN w.score_1 > w.score_0 THEN 1.0 ELSE 0.0 END AS prediction
+FROM c JOIN wide w USING (urlid)
+"""
+
+NAIVE_BAYES_PAGE_METRICS_SQL = f"""
+WITH p AS ({NAIVE_BAYES_PAGES_SQL}),
+cls AS (SELECT label AS c, count(*) AS actual, sum(CASE WHEN prediction = label THEN 1 ELSE 0 END) AS tp
+        FROM p GROUP BY label),
+pr AS (SELECT prediction AS c, count(*) AS predicted FROM p GROUP BY prediction)
+SELECT CAST(sum(actual) AS BIGINT) AS n_total, CAST(sum(tp) AS BIGINT) AS n_correct, sum(tp) / sum(actual) AS accuracy,
+       sum(actual * CASE WHEN tp > 0 THEN 2.0 * tp / (actual + coalesce(predicted, 0)) ELSE 0.0 END) / sum(actual)
+         AS weighted_f1
+FROM cls LEFT JOIN pr USING (c)
+"""
+
+
+def curve_areas_sql(scored_sql: str) -> str:
+    """DuckDB statement of the exact PR and ROC areas of ``(label, score)`` rows."""
+    return f"""
+WITH s AS ({scored_sql}),
+g AS (SELECT score, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos, sum(CASE WHEN label = 1 THEN 0 ELSE 1 END) AS neg
+      FROM s GROUP BY score),
+c AS (SELECT score, sum(pos) OVER (ORDER BY score DESC) AS tp, sum(neg) OVER (ORDER BY score DESC) AS fp FROM g),
+tot AS (SELECT sum(pos) AS pp, sum(neg) AS nn, count(*) AS k FROM g),
+pts AS (SELECT score, tp * 1.0 / pp AS tpr, fp * 1.0 / nn AS fpr, tp * 1.0 / (tp + fp) AS prec FROM c, tot),
+roc AS (SELECT 0 AS o, 0.0 AS fpr, 0.0 AS tpr UNION ALL SELECT 1, fpr, tpr FROM pts UNION ALL SELECT 2, 1.0, 1.0),
+roc2 AS (SELECT fpr, tpr, lag(fpr) OVER (ORDER BY o, fpr, tpr) AS f0, lag(tpr) OVER (ORDER BY o, fpr, tpr) AS t0 FROM roc),
+pr AS (SELECT 0 AS o, NULL AS score, 0.0 AS r, (SELECT prec FROM pts ORDER BY score DESC LIMIT 1) AS p
+       UNION ALL SELECT 1, score, tpr, prec FROM pts),
+pr2 AS (SELECT r, p, lag(r) OVER (ORDER BY o, score DESC) AS r0, lag(p) OVER (ORDER BY o, score DESC) AS p0 FROM pr)
+SELECT (SELECT count(*) FROM s) AS n_rows, (SELECT count(*) FROM s WHERE label = 1) AS n_positive,
+       (SELECT sum((r - r0) * (p + p0) / 2) FROM pr2 WHERE r0 IS NOT NULL) AS area_pr,
+       (SELECT sum((fpr - f0) * (tpr + t0) / 2) FROM roc2 WHERE f0 IS NOT NULL) AS area_roc
+"""
