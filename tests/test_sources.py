@@ -8,7 +8,7 @@ from tablelearn.sources.files import file_manifest, scan_delimited, scan_diction
 
 def test_delimited_keeps_quotes_and_empty_strings(spark):
     d = tempfile.mkdtemp()
-    with open(f"{d}/u.user", "w") as f:
+    with open(f"{d}/u.user", "w") as f:  # made-up member lines for the test
         f.write('1|24|M|"tech"|85711\n2|53|F||94043\n')
     schema = T.StructType([T.StructField(n, t) for n, t in [("user_id", T.IntegerType()), ("age", T.IntegerType()),
                                                             ("gender", T.StringType()), ("occupation", T.StringType()),
@@ -19,6 +19,7 @@ def test_delimited_keeps_quotes_and_empty_strings(spark):
 
 def test_whole_files_round_trip(spark):
     d = tempfile.mkdtemp()
+    # made-up message files for the test
     texts = {"train/sport/1": "From: a\r\nLine two\n", "test/sport/2": "", "train/news/3": "x  y\tz"}
     for p, t in texts.items():
         os.makedirs(os.path.dirname(f"{d}/{p}"), exist_ok=True)
