@@ -147,6 +147,7 @@ def classifier_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None
         pr, roc = curve_areas(scored, "label", "prediction")
         rows.append((name, s["n_total"], s["n_correct"], s["accuracy"], pr, roc))
         scored.unpersist()
+    clean.unpersist()
     return spark.createDataFrame(rows, "model string, n_total bigint, n_correct bigint, accuracy double, "
                                        "area_pr double, area_roc double")
 
@@ -162,6 +163,7 @@ def logistic_page_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_logistic(_persisted_clean(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     pr, roc = curve_areas(scored, "label", "probability")
     hpr, hroc = curve_areas(scored, "label", "prediction")
+    scored.unpersist()
     return spark.createDataFrame([(pr, roc, hpr, hroc)],
                                  "area_pr double, area_roc double, hard_area_pr double, hard_area_roc double")
 
