@@ -5,8 +5,8 @@ If all shingles have one global order, linked documents share at least m shingle
 ``n - ceil(0.75 n) + m`` of each, for any m. The join uses this in rounds. A first round takes short
 prefixes of all documents. Documents that share too few prefix shingles with any others can't be
 linked and leave; the rest, whose candidates cost more, get a longer prefix and must share
-correspondingly more. From the second round on, shingles that many remaining documents have come
-last in the order, so boilerplate hardly ever makes a candidate.
+correspondingly more. For these, the frequency of every shingle is counted and rare shingles come
+first in the order, so shared boilerplate hardly ever makes a candidate.
 
 What remains falls into small clusters of documents that share a prefix shingle. The full sets of
 each cluster are brought together once and compared exactly; a large cluster is cut into blocks
@@ -34,11 +34,10 @@ from tablelearn.session import run_folder, write_table
 SHINGLE = 5
 #: Linked when PERCENT * union <= 100 * intersection.
 PERCENT = 75
-#: One more shared shingle is asked for, per so many shingles of the set, in the first and in later rounds.
+#: One more shared shingle is asked for, per so many shingles of the set, in the first and in the second round.
 FIRST_SHARE, LATER_SHARE = 8, 4
 #: Largest number of documents of a cluster in one block.
 BLOCK = 2048
-_SLOTS = 20  # shingle frequencies are summed in 2 to this power slots
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -87,29 +86,28 @@ def _needed(n: np.ndarray) -> np.ndarray:
     return -(-n * PERCENT // 100)
 
 
-def _postings(batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], share: int | None, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Deal the prefixes of sets (keys, sizes, ordered hashes) to buckets of shingles, one packed row for each."""
-    for keys, sizes, hashes in batches:
-        length = np.where(sizes > 0, sizes - _needed(sizes) + 1 + (sizes // share if share else 0), 0)
-        position = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        inside = position < np.repeat(length, sizes)
-        chosen, owner = hashes[inside], np.repeat(keys, length)
-        bucket = (chosen % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        chosen, owner = (chosen[order] >> np.uint64(32)).astype(np.uint32), owner[order]
-        ids, starts = np.unique(bucket[order], return_index=True)
-        ends = np.append(starts[1:], len(chosen))
-        yield pa.RecordBatch.from_arrays([
-            pa.array(ids), pa.array([chosen[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-            pa.array([owner[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())], ["bucket", "hashes", "keys"])
+def _dealt(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Shingles and the keys of their sets, dealt to buckets of shingles, one packed row for each."""
+    bucket = (hashes % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    hashes, owners = hashes[order], owners[order]
+    ids, starts = np.unique(bucket[order], return_index=True)
+    ends = np.append(starts[1:], len(hashes))
+    return pa.RecordBatch.from_arrays([
+        pa.array(ids), pa.array([hashes[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+        pa.array([owners[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())], ["bucket", "hashes", "keys"])
+
+
+def _prefix_lengths(sizes: np.ndarray, share: int) -> np.ndarray:
+    return np.where(sizes > 0, sizes - _needed(sizes) + 1 + sizes // share, 0)
 
 
 _POSTINGS = "bucket int, hashes binary, keys binary"
 
 
-def _groups(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys sorted by shingle without repeats, and the start and size of each shingle's group."""
-    hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint32)
+def _groups(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Shingles and keys sorted by shingle without repeats, and the start and size of each shingle's group."""
+    hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64)
     order = np.lexsort((keys, hashes))
     hashes, keys = hashes[order], keys[order]
@@ -117,56 +115,51 @@ def _groups(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     new[1:] = (hashes[1:] != hashes[:-1]) | (keys[1:] != keys[:-1])
     hashes, keys = hashes[new], keys[new]
     starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(keys) else np.zeros(0, np.int64)
-    return keys, starts, np.diff(np.append(starts, len(keys)))
+    return hashes, keys, starts, np.diff(np.append(starts, len(keys)))
 
 
 def _shared_counts(table: pa.Table) -> pa.Table:
     """How many of each set's shingles in a bucket another set has as well."""
-    keys, _, sizes = _groups(table)
+    _, keys, _, sizes = _groups(table)
     found, n = np.unique(keys[np.repeat(sizes, sizes) > 1], return_counts=True)
     return pa.table({"key": found, "shared": n})
 
 
 def _stars(table: pa.Table) -> pa.Table:
     """Edges from the sets of each shingle to the smallest of them."""
-    keys, starts, sizes = _groups(table)
+    _, keys, starts, sizes = _groups(table)
     pairs = np.stack([keys, np.repeat(keys[starts], sizes)], 1)
     pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _survivors(postings: DataFrame, sizes: DataFrame, share: int) -> DataFrame:
-    """Rows of ``sizes`` (key, n, ...) that share enough prefix shingles to have a partner."""
-    shared = postings.groupBy("bucket").applyInArrow(_shared_counts, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
-    least = F.floor(F.ceil(F.col("n") * PERCENT / 100) / share) + 1  # a partner may be a quarter smaller
-    return sizes.join(shared, "key").where(F.col("shared") >= least).drop("shared")
-
-
-def _by_frequency(hot: dict[int, int], sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The sets' hashes with frequent shingles last, otherwise ascending."""
-    if not hot:
-        return hashes
-    level = np.zeros(1 << _SLOTS, np.uint8)
-    level[list(hot)] = np.log2(list(hot.values())).astype(np.uint8) + 1
-    return hashes[np.lexsort((hashes, level[hashes >> np.uint64(64 - _SLOTS)], np.repeat(np.arange(len(sizes)), sizes)))]
-
-
-def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return (batch["key"].to_numpy(), batch["n"].to_numpy(), np.frombuffer(b"".join(batch["hashes"].to_pylist()), np.uint64))
-
-
-def _frequent_slots(sets: DataFrame) -> dict[int, int]:
-    """Slots of shingle hashes that hold over four times their even share, with their counts."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = np.zeros(1 << _SLOTS, np.int64)
-        for batch in batches:
-            load += np.bincount((_unpacked(batch)[2] >> np.uint64(64 - _SLOTS)).astype(np.int64), minlength=1 << _SLOTS)
-        at = np.flatnonzero(load > max(1, 4 * load.mean()))
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(load[at])], ["slot", "n"])
-
-    slots = sets.select("key", "n", "hashes").mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    even = (sets.agg(F.sum("n")).first()[0] or 0) / (1 << _SLOTS)
-    return {r["slot"]: r["n"] for r in slots.where(F.col("n") > max(8, 4 * even)).collect()}
+def _frequencies(table: pa.Table) -> pa.Table:
+    """Per set: its shingles in a bucket that other sets have as well, and in how many sets each occurs."""
+    hashes, keys, _, sizes = _groups(table)
+    counts = np.repeat(sizes, sizes)
+    order = np.argsort(keys, kind="stable")
+    order = order[counts[order] > 1]
+    found, starts = np.unique(keys[order], return_index=True)
+    pieces = np.split(order, starts[1:])[:len(found)]
+    return pa.table({"key": found, "hashes": pa.array([hashes[p].tobytes() for p in pieces], pa.binary()),
+                     "counts": pa.array([counts[p].tobytes() for p in pieces], pa.binary())})
+
+
+def _rare_prefixes(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Shared shingles in the prefixes of sets that may have a partner, with rare shingles first in the global order."""
+    for batch in batches:
+        chosen, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for key, n, shared in zip(batch["key"].to_pylist(), batch["n"].to_pylist(), batch["shared"].to_pylist()):
+            hashes = np.frombuffer(b"".join(x["hashes"] for x in shared), np.uint64)
+            counts = np.frombuffer(b"".join(x["counts"] for x in shared), np.int64)
+            alone = n - len(hashes)  # shingles of this set only, which come first
+            needed = -(-n * PERCENT // 100)
+            if n - needed + 1 + n // LATER_SHARE - alone < 1 + needed // LATER_SHARE:
+                continue
+            prefix = hashes[np.lexsort((hashes, counts))][:max(0, n - needed + 1 - alone)]
+            chosen.append(prefix)
+            owners.append(np.full(len(prefix), key, np.int64))
+        yield _dealt(np.concatenate(chosen), np.concatenate(owners), buckets)
 
 
 def _links(table: pa.Table) -> pa.Table:
@@ -239,24 +232,29 @@ def link_documents(docs: DataFrame, block: int = BLOCK) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n), pa.array(
                 [hashes[e - m:e].tobytes() for e, m in zip(ends, n)], pa.binary())], ["key", "n", "hashes"])
 
+    def first_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n, hashes in of_texts(batches):
+            length = _prefix_lengths(n, FIRST_SHARE)
+            position = np.arange(len(hashes)) - np.repeat(np.cumsum(n) - n, n)
+            yield _dealt(hashes[position < np.repeat(length, n)], np.repeat(keys, length), buckets)
+
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = np.frombuffer(b"".join(batch["hashes"].to_pylist()), np.uint64)
+            yield _dealt(hashes, np.repeat(batch["key"].to_numpy(), batch["n"].to_numpy()), buckets)
+
     nodes = sizes.where("n > 0").groupBy("key", "n").agg(F.min("doc_id").alias("doc_id"))
-    first = docs.select("text").mapInArrow(lambda b: _postings(of_texts(b), FIRST_SHARE, buckets), _POSTINGS)
-    found = _survivors(first, nodes, FIRST_SHARE).select("doc_id").distinct()
-    sets = write_table(docs.join(found, "doc_id", "left_semi").select("text").mapInArrow(packed, "key long, n long, hashes binary"),
-                       f"{folder}/sets")
-
-    hot = _frequent_slots(sets)
-
-    def prefixes(table: DataFrame, share: int | None) -> DataFrame:
-        def ordered(batches):
-            for batch in batches:
-                keys, n, hashes = _unpacked(batch)
-                yield keys, n, _by_frequency(hot, n, hashes)
-        return table.mapInArrow(lambda b: _postings(ordered(b), share, buckets), _POSTINGS)
-
-    left = _survivors(prefixes(sets, LATER_SHARE), sets.select("key", "n").distinct(), LATER_SHARE).select("key")
-    sets = write_table(sets.join(left, "key", "left_semi"), f"{folder}/candidates")
-    stars = prefixes(sets, None).groupBy("bucket").applyInArrow(_stars, "a long, b long")
+    shared = (docs.select("text").mapInArrow(first_prefixes, _POSTINGS).groupBy("bucket").applyInArrow(_shared_counts, "key long, shared long")
+              .groupBy("key").agg(F.sum("shared").alias("shared")))
+    least = F.floor(F.ceil(F.col("n") * PERCENT / 100) / FIRST_SHARE) + 1  # a partner may be a quarter smaller
+    found = nodes.join(shared, "key").where(F.col("shared") >= least).select("doc_id").distinct()
+    sets = write_table(docs.join(found.hint("merge"), "doc_id", "left_semi").select("text").mapInArrow(
+        packed, "key long, n long, hashes binary"), f"{folder}/sets")
+
+    shared = sets.mapInArrow(whole_sets, _POSTINGS).groupBy("bucket").applyInArrow(_frequencies, "key long, hashes binary, counts binary")
+    lists = shared.groupBy("key").agg(F.collect_list(F.struct("hashes", "counts")).alias("shared"))
+    prefixes = lists.join(sets.select("key", "n").distinct(), "key").mapInArrow(lambda b: _rare_prefixes(b, buckets), _POSTINGS)
+    stars = prefixes.groupBy("bucket").applyInArrow(_stars, "a long, b long")
     links = _compare_clusters(sets, connected_components(stars), block)
     linked = connected_components(links)
 
