@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional point (or a point and
 # digits), optional exponent. Anything else in a numeric field marks the row malformed.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def extract_year(date: Column, default: int = 1900) -> Column:
     """Last four characters (the whole string when shorter) as a base-10 integer, else ``default``."""
     tail = F.when(F.length(date) > 4, F.substring(date, -4, 4)).otherwise(date)
-    parsed = F.when(tail.rlike(r"^[+-]?[0-9]+$"), tail.try_cast("int"))
+    parsed = F.when(tail.rlike(r"^[+-]?[0-9]+\z"), tail.try_cast("int"))
     return F.coalesce(parsed, F.lit(default))
 
 
@@ -97,8 +97,3 @@ def array_dot(a: Column, b: Column) -> Column:
     total = F.aggregate(prods, F.lit(0.0), lambda acc, x: acc + x)
     ok = (F.size(a) == F.size(b)) & ~F.exists(a, lambda x: x.isNull()) & ~F.exists(b, lambda x: x.isNull())
     return F.when(ok, total)
-
-
-def array_norm(a: Column) -> Column:
-    """Euclidean norm of an array column in double."""
-    return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))

@@ -30,13 +30,16 @@ class NaiveBayesModel:
 
 
 def fit_naive_bayes(df: DataFrame, dim: int, smoothing: float = 1.0, features: str = "features",
-                    label: str = "label") -> NaiveBayesModel:
-    """Class counts and per-class feature sums in one grouped aggregate (one row per class)."""
+                    label: str = "label", n_classes: int = 2) -> NaiveBayesModel:
+    """Class counts and per-class feature sums in one grouped aggregate (one row per class).
+
+    ``n_classes`` is how many classes there are; the rows needn't have all of them.
+    """
     rows = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"),
                                  *[F.sum(F.get(F.col(features), j)).alias(f"s{j}") for j in range(dim)]).collect()
     rows = sorted(rows, key=lambda r: r[label])
     n = sum(r["_n"] for r in rows)
-    k = len(rows)
+    k = max(n_classes, len(rows))
     classes, prior, theta = [], [], []
     for r in rows:
         sums = [float(r[f"s{j}"] or 0.0) for j in range(dim)]

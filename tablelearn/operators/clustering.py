@@ -47,20 +47,14 @@ def assign_clusters(points: DataFrame, centres: Centres, features: str = "featur
     """
     v = F.col(features)
     ok_point = v.isNotNull() & ~F.exists(v, lambda x: x.isNull())
-    dists = []
-    for c in centres.vectors:
-        if c is None or any(x is None for x in c):
-            dists.append(None)
-            continue
-        dists.append(F.when(ok_point & (F.size(v) == len(c)), sq_distance_literal(v, c)))
-    live = [(i, d) for i, d in enumerate(dists) if d is not None]
-    if not live:
-        return points.withColumn("cluster", F.lit(None).cast("int")).withColumn("distance", F.lit(None).cast("double"))
-    best = F.least(*[d for _, d in live]) if len(live) > 1 else live[0][1]
-    with_best = points.withColumn("distance", best)
-    cluster = F.coalesce(*[F.when(d == F.col("distance"), F.lit(i)) for i, d in live]) if len(live) > 1 \
-        else F.when(F.col("distance").isNotNull(), F.lit(live[0][0]))
-    return with_best.withColumn("cluster", cluster.cast("int"))
+    near = []
+    for i, c in enumerate(centres.vectors):
+        if c is not None and all(x is not None for x in c):
+            # The distance comes first, so the least of these structs is the nearest centre.
+            near.append(F.when(ok_point & (F.size(v) == len(c)), F.struct(sq_distance_literal(v, c).alias("distance"), F.lit(i).alias("cluster"))))
+    best = F.array_min(F.array(*near)) if near else F.lit(None).cast("struct<distance:double,cluster:int>")
+    nearest = points.withColumn("_near", best)
+    return nearest.withColumn("cluster", F.col("_near.cluster")).withColumn("distance", F.col("_near.distance")).drop("_near")
 
 
 def cluster_members(assigned: DataFrame, n: int = 5, key: str = "vec_id") -> DataFrame:

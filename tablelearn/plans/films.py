@@ -11,10 +11,6 @@ from tablelearn.functions.columns import extract_year, flags_to_names
 from tablelearn.session import run_folder, write_table
 from tablelearn.sources.tables import read_table
 
-# The genre dictionary is a dimension table. Up to this many entries it is inlined into the
-# expression; beyond it the names are attached with a join instead.
-MAX_INLINE_GENRES = 10_000
-
 _YEAR_SQL = """CASE WHEN regexp_full_match(CASE WHEN length(release_date) > 4 THEN right(release_date, 4)
                                         ELSE release_date END, '[+-]?[0-9]+')
           THEN coalesce(TRY_CAST(CASE WHEN length(release_date) > 4 THEN right(release_date, 4)
@@ -32,22 +28,12 @@ def genre_dictionary(genres: DataFrame) -> DataFrame:
 
 
 def attach_genre_names(films: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add ``genres``: names of the flagged positions in index order (empty when none)."""
-    n = dictionary.count()
-    if n <= MAX_INLINE_GENRES:
-        pairs = dictionary.collect()
-        size = max((r["genre_idx"] for r in pairs if r["genre_idx"] >= 0), default=-1) + 1
-        names: list[str | None] = [None] * size
-        for r in pairs:
-            if r["genre_idx"] >= 0:
-                names[r["genre_idx"]] = r["genre"]
-        return films.withColumn("genres", flags_to_names(F.col("genre_flags"), names))
-    flagged = (films.select("item_id", F.posexplode("genre_flags").alias("genre_idx", "flag"))
-               .filter(F.col("flag") == 1).join(dictionary, "genre_idx"))
-    named = flagged.groupBy("item_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("genre_idx", "genre"))), lambda s: s["genre"]).alias("genres"))
-    return films.join(named, "item_id", "left").withColumn(
-        "genres", F.coalesce(F.col("genres"), F.array().cast("array<string>")))
+    """Add ``genres``: names of the flagged positions in index order (empty when none, null without flags).
+
+    The dictionary names the positions of one film's flags, so it is no larger than a row and is inlined.
+    """
+    names = {r["genre_idx"]: r["genre"] for r in dictionary.where("genre_idx >= 0").collect()}
+    return films.withColumn("genres", flags_to_names(F.col("genre_flags"), [names.get(i) for i in range(max(names, default=-1) + 1)]))
 
 
 def clean_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +87,7 @@ def film_record_lookup(spark: SparkSession, data_dir: str, item_ids: Sequence[in
         ids = films.agg(F.min("item_id").alias("item_id"))
     else:
         ids = spark.createDataFrame([(int(i),) for i in set(item_ids)], "item_id long")
-    return films.join(F.broadcast(ids), "item_id", "left_semi")
+    return films.join(ids, "item_id", "left_semi")
 
 
 FILM_YEAR_COUNTS_SQL = f"""

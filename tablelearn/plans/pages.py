@@ -176,7 +176,7 @@ sums AS (SELECT label AS cls, j, sum(v) AS s FROM xl GROUP BY label, j),
 tot AS (SELECT cls, sum(s) AS t FROM sums GROUP BY cls),
 cnt AS (SELECT label AS cls, count(*) AS n_c FROM c GROUP BY label),
 theta AS (SELECT sums.cls, j, ln((s + 1.0) / (t + 22.0)) AS th FROM sums JOIN tot USING (cls)),
-prior AS (SELECT cls, ln((n_c + 1.0) / ((SELECT count(*) FROM c) + (SELECT count(*) FROM cnt))) AS p FROM cnt),
+prior AS (SELECT cls, ln((n_c + 1.0) / ((SELECT count(*) FROM c) + 2)) AS p FROM cnt),
 sc AS (SELECT x.urlid, theta.cls, sum(theta.th * x.v) AS dot FROM x JOIN theta USING (j) GROUP BY x.urlid, theta.cls),
 wide AS (SELECT sc.urlid, max(CASE WHEN sc.cls = 0 THEN dot + p END) AS score_0,
                 max(CASE WHEN sc.cls = 1 THEN dot + p END) AS score_1

@@ -168,7 +168,7 @@ def rating_count_for_users(spark: SparkSession, data_dir: str, user_ids: Sequenc
         ids = spark.createDataFrame([(int(u),) for u in user_ids], "user_id long")
     ids = ids.filter(F.col("user_id").isNotNull()).distinct()
     counts = count_by_key(read_clean_ratings(spark, data_dir).select("user_id")
-                          .join(F.broadcast(ids), "user_id", "left_semi"), "user_id", "n_ratings")
+                          .join(ids, "user_id", "left_semi"), "user_id", "n_ratings")
     return ids.join(counts, "user_id", "left").select(
         "user_id", F.coalesce(F.col("n_ratings"), F.lit(0)).cast("long").alias("n_ratings"))
 
@@ -207,7 +207,7 @@ def user_rating_history(spark: SparkSession, data_dir: str, user_ids: Sequence[i
                     [F.col("n").desc(), F.col("user_id").asc()]).select("user_id")
     else:
         ids = spark.createDataFrame([(int(u),) for u in set(user_ids)], "user_id long")
-    chosen = clean.join(F.broadcast(ids), "user_id", "left_semi")
+    chosen = clean.join(ids, "user_id", "left_semi")
     ranked = rank_within(chosen, ["user_id"],
                          [F.col("rated_at").desc(), F.col("item_id").asc(), F.col("rating").desc()])
     return ranked.select("user_id", "rank", "item_id", "rating", "rated_at")

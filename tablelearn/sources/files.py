@@ -13,14 +13,14 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     """Read headerless ``sep``-separated lines with a declared schema.
 
     Each line is split at every ``sep``; quotes are ordinary characters (they stay in the values),
-    an empty field stays an empty string, fields are cast to the declared types by position and
-    missing trailing fields are null.
+    an empty field stays an empty string, fields are cast to the declared types by position, and
+    missing trailing fields and values that aren't of their type are null.
     """
     fields = F.split(F.col("value"), re.escape(sep), -1)
     cols = []
     for i, f in enumerate(schema.fields):
         raw = F.get(fields, i)
-        cols.append((raw if isinstance(f.dataType, T.StringType) else raw.cast(f.dataType)).alias(f.name))
+        cols.append((raw if isinstance(f.dataType, T.StringType) else raw.try_cast(f.dataType)).alias(f.name))
     return spark.read.text(path).select(*cols)
 
 
@@ -50,4 +50,4 @@ def scan_dictionary(spark: SparkSession, path: str, sep: str = "|") -> DataFrame
     lines = spark.read.text(path)
     parts = F.split(F.col("value"), re.escape(sep), 2)
     return (lines.filter(F.length(F.trim(F.col("value"))) > 0)
-            .select(parts.getItem(0).alias("genre"), parts.getItem(1).try_cast("int").alias("genre_idx")))
+            .select(parts.getItem(0).alias("genre"), F.get(parts, 1).try_cast("int").alias("genre_idx")))

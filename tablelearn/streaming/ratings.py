@@ -6,7 +6,7 @@ One micro-batch sink (``foreachBatch``) does the work of each batch:
 2. Drop exact repeats within the batch, then anti-join the batch against the clean rows already
    written for the same months (partition-pruned), so repeats are dropped across batches too,
    however late they arrive. Nothing is dropped for lateness: there is no watermark.
-3. Write the new clean rows (one file per month) and the quarantined rows under ``batch=<id>``,
+3. Write the new clean rows (by month, in files of even size) and the quarantined rows under ``batch=<id>``,
    overwriting that folder.
 4. Optionally recompute the daily counts of the months the batch touched and overwrite just those
    month partitions of the daily table.
@@ -28,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tablelearn.plans.ratings import CLEAN_COLUMNS, RAW_COLUMNS, clean_ratings, quarantined_ratings
 from tablelearn.session import run_folder
-from tablelearn.sources.tables import SCHEMAS
+from tablelearn.sources.tables import SCHEMAS, table_path
 
 CLEAN_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
@@ -52,10 +52,21 @@ def read_rating_stream(spark: SparkSession, folder: str, pattern: str | None = N
     return reader.parquet(folder)
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+def any_layout(data_dir: str) -> str:
+    """Path of the ratings table for a stream, be it one file or a folder of files.
+
+    A plain path would be taken for the root of partitions, which a single file can't be; a pattern is not.
+    """
+    return table_path(data_dir, "ratings").removesuffix("t") + "[t]"
+
+
+def _existing(spark: SparkSession, path: str, schema: T.StructType | str = CLEAN_SCHEMA) -> DataFrame | None:
+    """The table at ``path``; None if nothing has been written there."""
     try:
-        return spark.read.schema(CLEAN_SCHEMA).parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -87,7 +98,7 @@ class RatingBatchSink:
                 seen = seen.filter(F.col("month").isin(months) & (F.col("batch") != batch_id)) \
                     .select(*CLEAN_COLUMNS, "month")
                 rows = rows.join(seen, on=CLEAN_COLUMNS + ["month"], how="left_anti")
-        (rows.repartition("month").write.mode("overwrite").partitionBy("month")
+        (rows.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
          .parquet(f"{self.clean_path}/batch={batch_id}"))
         if self.daily and months:
             touched = spark.read.schema(CLEAN_SCHEMA).parquet(self.clean_path).filter(F.col("month").isin(months))
@@ -121,15 +132,17 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 def read_daily(spark: SparkSession, out: str) -> DataFrame:
     schema = "day date, n_ratings bigint, n_users bigint, mean_rating double, month string"
-    return spark.read.schema(schema).parquet(f"{out}/daily_counts").select("day", "n_ratings", "n_users",
-                                                                           "mean_rating")
+    daily = _existing(spark, f"{out}/daily_counts", schema)
+    if daily is None:  # no valid rating so far
+        daily = spark.createDataFrame([], schema)
+    return daily.select("day", "n_ratings", "n_users", "mean_rating")
 
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the ratings table into the clean ratings table and its quarantine; returns the clean table."""
     out = out_dir or run_folder(spark, "stream_ingest_ratings")
-    run_rating_stream(spark, data_dir, out, pattern="ratings.parquet", max_files_per_trigger=max_files_per_trigger)
+    run_rating_stream(spark, any_layout(data_dir), out, max_files_per_trigger=max_files_per_trigger)
     return read_clean_table(spark, out)
 
 
@@ -150,6 +163,6 @@ def stream_daily_rating_counts(spark: SparkSession, data_dir: str, out_dir: str
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-day counts, distinct raters and mean rating maintained from the ratings stream."""
     out = out_dir or run_folder(spark, "stream_daily_rating_counts")
-    run_rating_stream(spark, data_dir, out, pattern="ratings.parquet", max_files_per_trigger=max_files_per_trigger,
+    run_rating_stream(spark, any_layout(data_dir), out, max_files_per_trigger=max_files_per_trigger,
                       daily=True)
     return read_daily(spark, out)

@@ -82,3 +82,9 @@ def test_timestamp_is_utc_without_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [datetime.datetime(2016, 1, 1), datetime.datetime(1970, 1, 1)]
+
+
+def test_a_final_line_feed_is_no_part_of_a_number(spark):
+    got = spark.createDataFrame([("1.5\n", "199\n")], "number string, date string").select(
+        fill_missing(F.col("number")), extract_year(F.col("date"))).first()
+    assert tuple(got) == (None, 1900)

@@ -2,9 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablelearn.operators.bayes import fit_naive_bayes
 from tablelearn.operators.clustering import Centres, assign_clusters, cluster_members, clustering_cost, fit_kmeans
 from tablelearn.operators.factors import fit_als, factor_table, recommend_top_k, score_pairs
-from tablelearn.operators.text import NaiveBayesTextModel, document_frequencies, term_counts, tfidf
+from tablelearn.operators.text import NaiveBayesTextModel, document_frequencies, term_counts, tfidf, word_vectors
 from tablelearn.plans import hourly, pages, posts
 
 
@@ -126,3 +127,31 @@ def test_hourly_linear_matches_brute_force(spark, sf01):
     w = brute_force(x, rows["label"].to_numpy(), 10, 0.1, 0.0, None)
     got = hourly.hourly_linear_regression(spark, sf01).toPandas().set_index("instant").loc[rows["instant"]]
     assert np.allclose(got["predicted"].to_numpy(), x @ w, rtol=1e-9, atol=1e-7)
+
+
+def test_als_takes_any_64_bit_ids(spark):
+    rows = [(2**40 + i, -j, float(1 + (i * j) % 5)) for i in range(1, 9) for j in range(1, 7)]
+    factors = factor_table(fit_als(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), rank=2, iterations=2))
+    ids = {(r["side"], r["id"]) for r in factors.collect()}
+    assert ids == {("user", r[0]) for r in rows} | {("item", r[1]) for r in rows}
+
+
+def test_top_k_block_pairs_are_spread_over_tasks(spark):
+    vectors = spark.range(400).select("id", F.array(F.col("id") % 7, F.col("id") % 3, F.lit(1)).alias("features"))
+    pairs = recommend_top_k(vectors, vectors, k=3, block_size=50)
+    assert "REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
+    got = {(r["user_id"], r["rank"]): r["item_id"] for r in pairs.collect()}
+    for u in range(0, 400, 37):
+        want = sorted(range(400), key=lambda i: (-((u % 7) * (i % 7) + (u % 3) * (i % 3) + 1), i))[:3]
+        assert [got[u, r] for r in (1, 2, 3)] == want
+
+
+def test_prior_counts_classes_that_have_no_rows(spark):
+    one = spark.createDataFrame([(1.0, [1.0, 0.0]), (1.0, [0.0, 2.0])], "label double, features array<double>")
+    assert fit_naive_bayes(one, 2).prior == [np.log(3 / 4)]
+
+
+def test_word_vectors_cover_all_frequent_tokens(spark):
+    data = spark.createDataFrame([([f"w{i % 7}", f"w{i % 5}", f"rare{i}"],) for i in range(60)], "tokens array<string>")
+    words = {r["word"] for r in word_vectors(data, size=4, partition_tokens=40).getVectors().collect()}
+    assert words == {f"w{i}" for i in range(7)}

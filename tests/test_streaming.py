@@ -4,13 +4,15 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tablelearn.plans.ratings import clean_ratings, quarantined_ratings
-from tablelearn.sources.tables import read_table
+from tablelearn.sources.tables import SCHEMAS, read_table
 from tablelearn.streaming.ratings import (
     daily_counts,
     read_clean_table,
     read_daily,
     read_quarantine,
     run_rating_stream,
+    stream_daily_rating_counts,
+    stream_ingest_ratings,
 )
 
 
@@ -41,3 +43,17 @@ def test_stream_with_restart_and_replay_equals_batch(spark, odd_dir):
     assert got_q == want_q
     assert rows(read_daily(spark, out)) == rows(daily_counts(clean_ratings(raw)).select(
         "day", "n_ratings", "n_users", "mean_rating"))
+
+
+def test_ratings_in_one_file_and_in_many(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "ratings")
+    folder = tempfile.mkdtemp(prefix="rating-parts-")
+    raw.repartition(3).write.parquet(f"{folder}/ratings.parquet")
+    want = rows(clean_ratings(raw))
+    assert rows(stream_ingest_ratings(spark, odd_dir)) == want and rows(stream_ingest_ratings(spark, folder)) == want
+
+
+def test_only_invalid_ratings_give_no_days(spark):
+    folder = tempfile.mkdtemp(prefix="rating-invalid-")
+    spark.createDataFrame([(1, 2, 9, 1_600_000_000)], SCHEMAS["ratings"]).write.parquet(f"{folder}/ratings.parquet")
+    assert stream_daily_rating_counts(spark, folder).collect() == []
