@@ -134,32 +134,32 @@ def _stars(table: pa.Table) -> pa.Table:
 
 
 def _frequencies(table: pa.Table) -> pa.Table:
-    """Per set: its shingles in a bucket that other sets have as well, and in how many sets each occurs."""
+    """The shingles of a bucket that several sets have, once for each of these sets, and in how many sets each occurs."""
     hashes, keys, _, sizes = _groups(table)
     counts = np.repeat(sizes, sizes)
     order = np.argsort(keys, kind="stable")
     order = order[counts[order] > 1]
-    found, starts = np.unique(keys[order], return_index=True)
-    pieces = np.split(order, starts[1:])[:len(found)]
-    return pa.table({"key": found, "hashes": pa.array([hashes[p].tobytes() for p in pieces], pa.binary()),
-                     "counts": pa.array([counts[p].tobytes() for p in pieces], pa.binary())})
-
-
-def _rare_prefixes(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Shared shingles in the prefixes of sets that may have a partner, with rare shingles first in the global order."""
-    for batch in batches:
-        chosen, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for key, n, shared in zip(batch["key"].to_pylist(), batch["n"].to_pylist(), batch["shared"].to_pylist()):
-            hashes = np.frombuffer(b"".join(x["hashes"] for x in shared), np.uint64)
-            counts = np.frombuffer(b"".join(x["counts"] for x in shared), np.int64)
-            alone = n - len(hashes)  # shingles of this set only, which come first
-            needed = -(-n * PERCENT // 100)
-            if n - needed + 1 + n // LATER_SHARE - alone < 1 + needed // LATER_SHARE:
-                continue
-            prefix = hashes[np.lexsort((hashes, counts))][:max(0, n - needed + 1 - alone)]
-            chosen.append(prefix)
-            owners.append(np.full(len(prefix), key, np.int64))
-        yield _dealt(np.concatenate(chosen), np.concatenate(owners), buckets)
+    return pa.table({"key": keys[order], "hash": hashes[order].view(np.int64), "count": counts[order]})
+
+
+def _rare_prefixes(table: pa.Table, buckets: int) -> pa.Table:
+    """Shared shingles in the prefixes of sets that may have a partner, with rare shingles first in the global order.
+
+    A row of count 0 holds the size of its set in place of a shingle.
+    """
+    keys, hashes, counts = (table[name].to_numpy() for name in ("key", "hash", "count"))
+    order = np.lexsort((hashes, counts, keys))
+    keys, hashes, counts = keys[order], hashes[order], counts[order]
+    new = np.append(True, keys[1:] != keys[:-1])
+    n, owners = hashes[new], np.cumsum(new) - 1
+    keys, hashes, owners = (x[counts > 0] for x in (keys, hashes, owners))
+    shared = np.bincount(owners, minlength=len(n))
+    needed, alone = _needed(n), n - shared  # shingles of one set only come first
+    length = n - needed + 1 - alone
+    length[length + n // LATER_SHARE < 1 + needed // LATER_SHARE] = 0
+    position = np.arange(len(keys)) - np.repeat(np.cumsum(shared) - shared, shared)
+    chosen = position < length[owners]
+    return pa.Table.from_batches([_dealt(hashes[chosen].view(np.uint64), keys[chosen], buckets)])
 
 
 def _links(table: pa.Table) -> pa.Table:
@@ -251,9 +251,10 @@ def link_documents(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     sets = write_table(docs.join(found.hint("merge"), "doc_id", "left_semi").select("text").mapInArrow(
         packed, "key long, n long, hashes binary"), f"{folder}/sets")
 
-    shared = sets.mapInArrow(whole_sets, _POSTINGS).groupBy("bucket").applyInArrow(_frequencies, "key long, hashes binary, counts binary")
-    lists = shared.groupBy("key").agg(F.collect_list(F.struct("hashes", "counts")).alias("shared"))
-    prefixes = lists.join(sets.select("key", "n").distinct(), "key").mapInArrow(lambda b: _rare_prefixes(b, buckets), _POSTINGS)
+    # One row for each shared shingle of a set: as many for any number of buckets.
+    shared = sets.mapInArrow(whole_sets, _POSTINGS).groupBy("bucket").applyInArrow(_frequencies, "key long, hash long, count long")
+    prefixes = shared.unionByName(sets.select("key", F.col("n").alias("hash"), F.lit(0).cast("long").alias("count"))).groupBy(
+        F.pmod("key", F.lit(buckets))).applyInArrow(lambda t: _rare_prefixes(t, buckets), _POSTINGS)
     stars = prefixes.groupBy("bucket").applyInArrow(_stars, "a long, b long")
     links = _compare_clusters(sets, connected_components(stars), block)
     linked = connected_components(links)
