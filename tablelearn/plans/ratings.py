@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.columns import timestamp_from_unix
 from tablelearn.operators.numbering import rank_within
 from tablelearn.operators.profile import count_by_key, top_n
-from tablelearn.operators.upsert import merge_latest_ratings
+from tablelearn.operators.upsert import merge_latest_ratings, open_latest_ratings
 from tablelearn.session import run_folder, write_table
 from tablelearn.sources.tables import read_table
 
@@ -73,14 +73,17 @@ FROM v GROUP BY user_id, item_id
 
 def ratings_upsert_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           num_batches: int = 1) -> DataFrame:
-    """Merge the valid ratings into a latest-rating table, in ``num_batches`` successive merges."""
+    """Merge the valid ratings into the latest-rating table in ``out_dir``, in ``num_batches`` successive merges.
+
+    The table is begun if there is none yet.
+    """
     out = out_dir or run_folder(spark, "ratings_upsert_latest")
     raw = read_table(spark, data_dir, "ratings")
-    state = None
+    done, state = open_latest_ratings(spark, out)
     for b in range(num_batches):
         batch = raw if num_batches == 1 else raw.filter(
             F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(num_batches)) == b)
-        state = merge_latest_ratings(spark, state, batch, f"{out}/v{b}")
+        state = merge_latest_ratings(spark, state, batch, f"{out}/v{done + b}")
     return state.latest
 
 
