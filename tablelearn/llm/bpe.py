@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.llm.texts import release_memory
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 CHUNK = 50_000
@@ -45,6 +47,7 @@ class Codec:
             for column in batches:
                 yield pa.array([encoding.encode_to_numpy(x.as_py() or "", disallowed_special=()).astype("<u4").tobytes()
                                 for x in column], pa.binary())
+                release_memory()
 
         return encoded(text)
 
@@ -57,6 +60,7 @@ class Codec:
             for column in batches:
                 yield pa.array([encoding.decode_bytes(np.frombuffer(x.as_py() or b"", "<u4").tolist()) for x in column],
                                pa.binary())
+                release_memory()
 
         return decoded(ids)
 
