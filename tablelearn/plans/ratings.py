@@ -15,6 +15,7 @@ from tablelearn.functions.columns import timestamp_from_unix
 from tablelearn.operators.numbering import rank_within
 from tablelearn.operators.profile import count_by_key, top_n
 from tablelearn.operators.upsert import merge_latest_ratings, open_latest_ratings
+from tablelearn.plans import films
 from tablelearn.session import run_folder, write_table
 from tablelearn.sources.tables import read_table
 
@@ -63,6 +64,28 @@ def ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return write_table(clean_ratings(raw), f"{out}/ratings_clean")
 
 
+RATINGS_QUARANTINE_REPORT_SQL = """
+SELECT 'null_rating' AS reason, count(*) AS n_rows FROM ratings WHERE rating IS NULL
+UNION ALL SELECT 'rating_out_of_range', count(*) FROM ratings WHERE rating < 1 OR rating > 5
+UNION ALL SELECT 'exact_repeat', (SELECT count(*) FROM ratings WHERE rating BETWEEN 1 AND 5)
+  - (SELECT count(*) FROM (SELECT DISTINCT user_id, item_id, rating, rated_unix FROM ratings WHERE rating BETWEEN 1 AND 5))
+"""
+
+
+def ratings_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that ingestion leaves out, counted per reason: invalid ratings and exact repeats of valid rows.
+
+    Each of the three reasons has a row, with 0 where nothing falls under it.
+    """
+    copies = read_table(spark, data_dir, "ratings").groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    reason = quarantine_reason()
+    counts = copies.agg(
+        *[F.coalesce(F.sum(F.when(reason == name, F.col("n"))), F.lit(0)).alias(name)
+          for name in ("null_rating", "rating_out_of_range")],
+        F.coalesce(F.sum(F.when(reason.isNull(), F.col("n") - 1)), F.lit(0)).alias("exact_repeat"))
+    return counts.unpivot([], counts.columns, "reason", "n_rows")
+
+
 RATINGS_UPSERT_LATEST_SQL = """
 WITH v AS (SELECT DISTINCT user_id, item_id, rating, rated_unix FROM ratings WHERE rating BETWEEN 1 AND 5)
 SELECT user_id, item_id, CAST(arg_max(rating, rated_unix * 10 + rating) AS DOUBLE) AS rating,
@@ -216,6 +239,29 @@ def user_rating_history(spark: SparkSession, data_dir: str, user_ids: Sequence[i
     return ranked.select("user_id", "rank", "item_id", "rating", "rated_at")
 
 
+GENRE_RATINGS_BY_OCCUPATION_SQL = f"""
+SELECT m.occupation, g.genre, count(*) AS n_ratings, count(DISTINCT c.user_id) AS n_users, avg(c.rating) AS mean_rating
+FROM {_CLEAN_SQL} c
+JOIN (SELECT item_id, unnest(genres) AS genre FROM ({films.INGEST_FILMS_SQL})) g ON g.item_id = c.item_id
+LEFT JOIN members m ON m.user_id = c.user_id
+GROUP BY m.occupation, g.genre
+"""
+
+
+def genre_ratings_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings, raters and mean rating per occupation and film genre.
+
+    A rating counts under each genre of its film. Raters who aren't members or have no occupation form one group.
+    Ratings are summed per user and genre first, so each user joins the members with one row per genre.
+    """
+    genres = films.clean_films(spark, data_dir).select("item_id", F.explode("genres").alias("genre"))
+    per_user = read_clean_ratings(spark, data_dir).join(genres, "item_id").groupBy("user_id", "genre").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    members = read_table(spark, data_dir, "members").select("user_id", "occupation")
+    return per_user.join(members, "user_id", "left").groupBy("occupation", "genre").agg(
+        F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+
+
 FILM_RATING_SUMMARY_SQL = f"""
 SELECT c.item_id, coalesce(f.title, 'NA') AS title, count(*) AS n_ratings, avg(c.rating) AS mean_rating,
        count(DISTINCT c.user_id) AS n_users
