@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.columns import dot_literal
 from tablelearn.operators.encoding import fit_category_index, one_hot_features, raw_features
 from tablelearn.operators.linear import (
+    LeastSquaresStats,
     descend_least_squares,
     holdout_log_errors,
     least_squares_stats,
@@ -254,6 +255,25 @@ def hourly_holdout_rmsle(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "n_train bigint, n_test bigint, rmsle double, n_invalid bigint")
 
 
+def sweep_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test RMSLE of the linear model (10 iterations, step 0.1) without and with an intercept.
+
+    The intercept is the weight of one more feature, which is 1 in every row. Both models come from one
+    pass over the training rows and one over the test rows.
+    """
+    train, test = (part.withColumn("features", F.array_append("features", F.lit(1.0)))
+                   for part in _split_encoded(spark, data_dir))
+    first = train.select(F.size("features")).first()
+    dim = first[0] if first else 1
+    stats = least_squares_stats(train, dim)
+    plain = LeastSquaresStats(stats.n, stats.xtx[:-1, :-1], stats.xty[:-1])
+    weights = [np.append(descend_least_squares(plain, 10, 0.1, 0.0, None), 0.0),
+               descend_least_squares(stats, 10, 0.1, 0.0, None)]
+    errors = holdout_log_errors(test, weights)
+    rows = [(False, None, errors[0][2], errors[0][1]), (True, float(weights[1][-1]), errors[1][2], errors[1][1])]
+    return spark.createDataFrame(rows, "intercept boolean, intercept_weight double, rmsle double, n_invalid bigint")
+
+
 def _one_sweep(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return run_sweeps(spark, data_dir, {name: SWEEPS[name]}).select("iterations", "step", "reg", "rmsle", "n_invalid")
 
