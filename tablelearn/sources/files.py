@@ -27,17 +27,25 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 def scan_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
     """One ``(path, text)`` row per file matching ``pattern``.
 
-    The bytes are decoded as UTF-8 and kept otherwise unchanged (line ends, blanks and case).
-    Spark's file sources skip zero-length files, so an empty file yields no row here.
+    The bytes are decoded as UTF-8 and kept otherwise unchanged (line ends, blanks and case);
+    an empty file has the text ``''``. Names that start with a dot or an underscore are left out.
     """
-    df = spark.read.format("binaryFile").load(pattern)
-    return df.select("path", F.decode(F.col("content"), "UTF-8").alias("text"))
+    files = spark.read.format("binaryFile").load(pattern)
+    return files.select("path", F.decode(F.col("content"), "UTF-8").alias("text")).unionByName(
+        _empty_files(files).withColumn("text", F.lit("")))
 
 
 def file_manifest(spark: SparkSession, pattern: str) -> DataFrame:
-    """Paths of the files matching ``pattern`` without reading their contents."""
-    df = spark.read.format("binaryFile").load(pattern)
-    return df.select(strip_scheme(F.col("path")).alias("path"))
+    """Paths of the files matching ``pattern``, empty ones included, without reading their contents."""
+    files = spark.read.format("binaryFile").load(pattern)
+    return files.select("path").unionByName(_empty_files(files)).select(strip_scheme(F.col("path")).alias("path"))
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Paths that Spark has listed for ``files`` but gives no row, which it does for files without any byte."""
+    listed = files.sparkSession.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    path = F.url_decode(F.replace(F.regexp_replace("uri", "^([^:/]+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
+    return listed.select(path.alias("path")).join(files.select("path"), "path", "left_anti")
 
 
 def strip_scheme(path: Column, scheme: str = "file:") -> Column:

@@ -20,16 +20,16 @@ def test_delimited_keeps_quotes_and_empty_strings(spark):
 def test_whole_files_round_trip(spark):
     d = tempfile.mkdtemp()
     # made-up message files for the test
-    texts = {"train/sport/1": "From: a\r\nLine two\n", "test/sport/2": "", "train/news/3": "x  y\tz"}
+    texts = {"train/sport/1": "From: a\r\nLine two\n", "test/sport/2": "", "train/news/3": "x  y\tz", "test/café a+b%20/4": "",
+             "test/café a+b%20/5": "é"}
     for p, t in texts.items():
         os.makedirs(os.path.dirname(f"{d}/{p}"), exist_ok=True)
         with open(f"{d}/{p}", "w", newline="") as f:
             f.write(t)
     got = {r["path"].split(d)[-1].lstrip("/"): r["text"] for r in scan_whole_files(spark, f"{d}/*/*/*").collect()}
-    non_empty = {p: t for p, t in texts.items() if t}
-    assert got == non_empty  # Spark's file sources skip zero-length files
+    assert got == texts
     listed = sorted(r["path"] for r in file_manifest(spark, f"{d}/*/*/*").collect())
-    assert listed == sorted(f"{d}/{p}" for p in non_empty)
+    assert listed == sorted(f"{d}/{p}" for p in texts)
 
 
 def test_dictionary_drops_blank_lines(spark):
