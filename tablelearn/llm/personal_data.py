@@ -1,11 +1,12 @@
 """Find personal data by fixed formats and by contexts that are bootstrapped from them.
 
 Mail addresses, IP addresses, card and phone numbers in fixed formats are the base and the seeds.
-A pattern is the two words before an entity. Seeds and all other tokens with many digits form a
-graph of patterns and instances, in which Spark alternately scores patterns by the share of their
-instances that are trusted, and instances by the patterns they occur in. Patterns that nearly always
-stand before trusted instances, far more often than chance, mark the identifiers after them as
-personal data of an unlisted kind.
+A pattern is the two words before an entity. Seeds and all other runs of tokens with digits form a
+graph of patterns and instances, in which Spark alternately scores patterns by their trusted instances
+against the harmless ones, and instances by the patterns they occur in. An instance is harmless as far as
+its shape is at home after patterns that hardly ever stand before seeds; one of a shape that isn't
+speaks neither for nor against a pattern, however many there are. Patterns that stand before trusted
+instances far more often than chance mark the identifiers after them as personal data of an unlisted kind.
 
 Everything is a column expression or a join; texts are read once and never shuffled. Spans are in
 code points, ends exclusive. Null and empty texts have none. Rows that repeat id and text count
@@ -33,11 +34,14 @@ FORMATS = {
 }
 #: Characters without which no match is possible, tried first.
 _SIGNS = {"email": "@", "ip": ".", "phone": "+"}
-#: Tokens of 6 characters or more with 5 digits or more may be identifiers of an unlisted kind.
-CANDIDATE = rf"(?<![^{_BLANK}])(?=[^0-9{_BLANK}]*+(?:[0-9][^0-9{_BLANK}]*+){{5}})[^{_BLANK}]{{6,}}+"
+_PART = rf"[^0-9{_BLANK}]*+[0-9][^{_BLANK}]*+"
+#: Up to nine tokens with digits, parted by single spaces without punctuation, may be an identifier of an unlisted kind.
+CANDIDATE = rf"(?<![^{_BLANK}]){_PART}(?:(?<![,;:.!?])\x20{_PART}){{0,8}}+"
+#: With fewer digits, only instances of a shape that is rarely harmless are identifiers.
+MANY_DIGITS = 5
 
 ROUNDS = 3
-#: Least share of trusted instances of a pattern, least number of them, and least odds against chance.
+#: Least share of trusted instances of a pattern among these and the harmless ones, least number of them, and least odds against chance.
 MIN_SHARE, MIN_INSTANCES, MIN_ODDS = 0.9, 10, 20.0
 
 
@@ -108,28 +112,41 @@ def _scan(docs: DataFrame) -> DataFrame:
                        F.transform("base", lambda s: F.struct(s["start"], s["rank"], s["end"])).alias("base"), found.alias("places"))
 
 
-def trusted_patterns(places: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Patterns whose instances are personal data, from a table (pattern, value, seed)."""
+def _shape(value: Column) -> Column:
+    """Digits as 0, letters as a or A, all else as it is."""
+    lower = "abcdefghijklmnopqrstuvwxyz"
+    return F.translate(value, "123456789" + lower + lower.upper(), "0" * 9 + "a" * 26 + "A" * 26)
+
+
+def trusted_instances(places: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """(pattern, value) of the instances without a fixed format that are personal data, from a table (pattern, value, seed)."""
+    folder = run_folder(places.sparkSession, "pattern-graph")
     edges = places.where("pattern <> ''").groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed"))
-    edges = write_table(edges, run_folder(places.sparkSession, "pattern-graph"))
+    edges = write_table(edges.withColumn("shape", F.xxhash64(_shape(F.col("value")))), f"{folder}/edges")
     share = edges.agg(F.avg("seed").alias("x")).first()["x"] or 0.0
     chance = min(max(share, 0.001), 0.999)
+    unlike = edges.groupBy("pattern").agg((F.avg("seed") < chance / 2).cast("double").alias("unlike"))
+    shapes = edges.where("seed = 0").join(unlike, "pattern").groupBy("shape").agg(F.avg("unlike").alias("harmless"))
+    edges = edges.join(shapes, "shape", "left").select("pattern", "value", "seed", F.coalesce("harmless", F.lit(0.0)).alias("harmless"))
+    edges = write_table(edges, f"{folder}/weighed")
+    possible = edges.where((F.col("seed") == 0) & ((F.length(_digits(F.col("value"))) >= MANY_DIGITS) | (F.col("harmless") < 0.5)))
     scored = edges.withColumn("score", F.col("seed"))
     good = None
     for _ in range(rounds):
-        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("share"), F.sum("score").alias("hits"))
-        odds = (F.col("hits") + 0.5) / (F.col("hits") / F.col("share") - F.col("hits") + 0.5) / (chance / (1 - chance))
-        good = patterns.where((F.col("share") >= MIN_SHARE) & (F.col("hits") >= MIN_INSTANCES) & (odds >= MIN_ODDS)).select("pattern", "share")
-        values = edges.join(good, "pattern").groupBy("value").agg(F.max("share").alias("belief"))
+        patterns = scored.groupBy("pattern").agg(F.sum("score").alias("hits"), F.sum((1 - F.col("score")) * F.col("harmless")).alias("misses"))
+        patterns = patterns.where(F.col("hits") >= MIN_INSTANCES).withColumn("share", F.col("hits") / (F.col("hits") + F.col("misses")))
+        odds = (F.col("hits") + 0.5) / (F.col("misses") + 0.5) / (chance / (1 - chance))
+        good = patterns.where((F.col("share") >= MIN_SHARE) & (odds >= MIN_ODDS)).select("pattern", "share")
+        values = possible.join(good, "pattern").groupBy("value").agg(F.max("share").alias("belief"))
         scored = edges.join(values, "value", "left").withColumn("score", F.greatest("seed", F.coalesce("belief", F.lit(0.0))))
-    return good
+    return possible.join(good, "pattern").select("pattern", "value")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id and ``found``, the kind, start and end of all spans by start, then kind."""
     rows = write_table(_scan(docs), run_folder(docs.sparkSession, "personal-data"))
     places = rows.select("doc_id", "text_hash", F.explode("places").alias("p")).select("doc_id", "text_hash", "p.*")
-    learned = places.where("not seed").join(trusted_patterns(places), "pattern").groupBy(
+    learned = places.where("not seed").join(trusted_instances(places), ["pattern", "value"]).groupBy(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set(
             F.struct("start", F.lit(len(KINDS)).alias("rank"), "end")).alias("more"))
     both = rows.join(learned, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")

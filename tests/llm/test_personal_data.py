@@ -42,6 +42,20 @@ def test_contexts_of_seeds_find_unlisted_identifiers(spark):
     assert len(out) == len(rows) and sorted(learned, key=str) == [600, 600, None]
 
 
+def test_many_unlisted_identifiers_of_any_form_are_found(spark):
+    # All numbers are made up for the test.
+    rows = [(i, f"w{i} my phone +1 (927) 555-{7000 + i} end") for i in range(100)]
+    rows += [(1000 + i, f"w{i} my phone 0927-555-{1000 + i} end") for i in range(60)]
+    rows += [(2000 + i, f"w{i} my phone 0927 555 {1000 + i} end") for i in range(60)]
+    rows += [(3000 + i, f"w{i} my phone x-{10 + i} end") for i in range(20)]
+    rows += [(4000 + i, f"w{i} order number {900000 + i} end") for i in range(400)]
+    rows += [(5000 + i, f"w{i} waited for {i} days") for i in range(90)] + [(6000, "w my phone 7 days")]
+    out = P.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    learned = {r["doc_id"]: texts[r["doc_id"]][s["start"]:s["end"]] for r in out for s in r["found"] if s["kind"] == "learned"}
+    assert learned == {i: t.split("phone ")[1].removesuffix(" end") for i, t in rows if 1000 <= i < 4000}
+
+
 def test_tables_match_plain_patterns(spark, sf001):
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     rows = P.document_personal_data(spark, sf001).collect()
