@@ -5,10 +5,11 @@ hexadecimal runs. The random field then tags tokens as begin, inside or outside
 each token's shape, the neighbouring words and features of the whole text, decoded by Viterbi. Its
 spans are added where they touch no base span; base spans always stay.
 
-A secret ends in a token that looks like a value (12 characters or more, with letters and digits),
-and begins at most ``BEFORE`` tokens earlier. All other tokens are outside by definition, so the
-chain falls apart into short windows around value-like tokens, and decoding those gives the
-same tags as decoding the whole text.
+Windows of tokens are opened wherever something suggests a secret: a value after ``:`` or ``=``, a word
+after one like ``passphrase`` or ``login``, or a run of signs that isn't a plain word, since it holds digits or inner
+punctuation. Each window holds that value and at most ``BEFORE`` tokens before it, and the field alone decides
+on its tags. Plain words elsewhere are outside, so the chain falls apart into short windows, and decoding
+those gives the same tags as decoding the whole text.
 
 The field is fitted on windows of at most ``SAMPLE`` documents, tagged by the base spans, with the
 names that the fixed formats know hidden half the time so that it learns from shapes and
@@ -43,6 +44,8 @@ _NAMES = ("password", "passwd", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _VALUE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{12,}")
+_NAMED = re.compile(r"""[:=]\x20*["']?([^\s"']{4,})|\b(?:pass|pwd|pin\b|secret|credential|token|key|login)\w*\x20+(?:(?:is|was)\x20+)?([^\s"':=]\S{3,})""", re.I)
+_ODD = re.compile(r"""(?<!\S)["'(\[]*+(?=\S{6})([^\W\d_]*+(?:[0-9_]|[^\w\s]\w)\S*)""")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]+|[^\sA-Za-z0-9+/_-]")
 _SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                                    T.StructField("end", T.IntegerType())]))
@@ -62,18 +65,33 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return [(s, e, BASE_KINDS[k]) for s, e, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
 
+def _values(text: str) -> list[tuple[int, int]]:
+    """Spans of what may be the value of a secret, by start; of those that overlap, the one of the narrower pattern."""
+    out = [m.span() for m in _VALUE.finditer(text)]
+    for pattern in (_NAMED, _ODD):
+        known, k, more = sorted(out), 0, []
+        for m in pattern.finditer(text):
+            start = m.start(m.lastindex)
+            end = start + len(m[m.lastindex].rstrip(".,;:)]'\""))
+            while k < len(known) and known[k][1] <= start:
+                k += 1
+            if end > start and (k == len(known) or known[k][0] >= end):
+                more.append((start, end))
+        out += more
+    return sorted(out)
+
+
 def _windows(text: str) -> list[list[tuple[int, int]]]:
     """Token spans of the stretches in which a secret may lie."""
     out: list[list[tuple[int, int]]] = []
-    for value in _VALUE.finditer(text):
-        begin = max(0, value.start() - 80)
-        before = [m.span() for m in _TOKEN.finditer(text, begin, value.start())][-BEFORE:]
+    for value in _values(text):
+        before = [m.span() for m in _TOKEN.finditer(text, max(0, value[0] - 80), value[0])][-BEFORE:]
         if out and before and before[0][0] < out[-1][-1][1]:
-            out[-1] += [t for t in before if t[0] >= out[-1][-1][1]] + [value.span()]
-        elif out and not before and value.start() <= out[-1][-1][1]:
-            out[-1].append(value.span())
+            out[-1] += [t for t in before if t[0] >= out[-1][-1][1]] + [value]
+        elif out and not before and value[0] <= out[-1][-1][1]:
+            out[-1].append(value)
         else:
-            out.append([*before, value.span()])
+            out.append([*before, value])
     return out
 
 
@@ -91,7 +109,8 @@ def _features(text: str, window: list[tuple[int, int]], whole: list[str], hide:
     out = []
     for i, token in enumerate(tokens):
         varied = len(set(token)) / len(token)
-        own = [f"w{words[i]}", f"s{_shape(token)}", f"n{min(12, int(2 * math.log2(len(token) + 1)))}", f"v{int(varied * 5)}",
+        stems = [f"y{words[i][:4]}", f"u{words[i - 1][:4] if i else '^'}", f"z{words[i - 2][:4] if i > 1 else '^'}"]
+        own = [*stems, f"w{words[i]}", f"s{_shape(token)}", f"n{min(12, int(2 * math.log2(len(token) + 1)))}", f"v{int(varied * 5)}",
                f"p{words[i - 1] if i else '^'}", f"q{words[i + 1] if i + 1 < len(words) else '$' + after}",
                f"r{words[i - 2] if i > 1 else '^'}", f"x{_shape(token)}{words[i - 1] if i else '^'}", *whole]
         out.append([crc32(f.encode()) % WIDTH for f in own])
@@ -143,6 +162,8 @@ class Field:
         if not windows:
             self.start[_BEGIN] = -1e6
             return self
+        order = sorted(range(len(windows)), key=lambda i: len(windows[i]))
+        windows, tags = [windows[i] for i in order], [tags[i] for i in order]
         flat = np.array([f for w in windows for f in w])
         pairs = np.zeros((3, 3))
         first = np.bincount([t[0] for t in tags], minlength=3)
@@ -150,30 +171,39 @@ class Field:
             np.add.at(pairs, (t[:-1], t[1:]), 1)
         gold = np.eye(3)[[x for t in tags for x in t]]
         lengths = np.array([len(w) for w in windows])
+        # Windows of similar length are padded together, so that a long one doesn't widen all others.
+        parts, stop = [], 0
+        for part in np.split(lengths, np.flatnonzero(np.diff(np.log2(lengths).astype(int))) + 1):
+            start, stop = stop, stop + part.sum()
+            parts.append((part, np.arange(part.max()) < part[:, None], flat[start:stop]))
         squares = [np.full_like(x, 1e-8) for x in (self.emit, self.move, self.start)]
         for _ in range(steps):
-            score, mask = self.scores(windows)
-            n, size, _ = score.shape
-            alpha, beta = np.zeros_like(score), np.zeros_like(score)
-            alpha[:, 0] = self.start + score[:, 0]
-            for i in range(1, size):
-                step = np.logaddexp.reduce(alpha[:, i - 1, :, None] + self.move, 1) + score[:, i]
-                alpha[:, i] = np.where(mask[:, i, None], step, alpha[:, i - 1])
-            for i in range(size - 2, -1, -1):
-                step = np.logaddexp.reduce(self.move + (score[:, i + 1] + beta[:, i + 1])[:, None], 2)
-                beta[:, i] = np.where(mask[:, i + 1, None], step, 0)
-            total = np.logaddexp.reduce(alpha[np.arange(n), lengths - 1], 1)
-            chance = np.exp(alpha + beta - total[:, None, None])
-            moved = np.zeros((3, 3))
-            for i in range(1, size):
-                both = alpha[:, i - 1, :, None] + self.move + (score[:, i] + beta[:, i])[:, None] - total[:, None, None]
-                moved += np.exp(both[mask[:, i]]).sum(0)
+            moved, begun, chances = np.zeros((3, 3)), np.zeros(3), []
+            for part, mask, features in parts:
+                score = np.zeros((*mask.shape, 3))
+                score[mask] = self.emit[features].sum(1)
+                n, size, _ = score.shape
+                alpha, beta = np.zeros_like(score), np.zeros_like(score)
+                alpha[:, 0] = self.start + score[:, 0]
+                for i in range(1, size):
+                    step = np.logaddexp.reduce(alpha[:, i - 1, :, None] + self.move, 1) + score[:, i]
+                    alpha[:, i] = np.where(mask[:, i, None], step, alpha[:, i - 1])
+                for i in range(size - 2, -1, -1):
+                    step = np.logaddexp.reduce(self.move + (score[:, i + 1] + beta[:, i + 1])[:, None], 2)
+                    beta[:, i] = np.where(mask[:, i + 1, None], step, 0)
+                total = np.logaddexp.reduce(alpha[np.arange(n), part - 1], 1)
+                chance = np.exp(alpha + beta - total[:, None, None])
+                for i in range(1, size):
+                    both = alpha[:, i - 1, :, None] + self.move + (score[:, i] + beta[:, i])[:, None] - total[:, None, None]
+                    moved += np.exp(both[mask[:, i]]).sum(0)
+                chances.append(chance[mask])
+                begun += chance[:, 0].sum(0)
             gradient = np.zeros_like(self.emit)
-            error = gold - chance[mask]
+            error = gold - np.concatenate(chances)
             for k in range(flat.shape[1]):
                 np.add.at(gradient, flat[:, k], error)
             for x, g, s in zip((self.emit, self.move, self.start),
-                               (gradient, pairs - moved, first - chance[:, 0].sum(0)), squares):
+                               (gradient, pairs - moved, first - begun), squares):
                 g = np.where(x > -1e5, g - decay * len(flat) * x * 0.01, 0)
                 s += g * g
                 x += rate * g / np.sqrt(s)
@@ -206,7 +236,7 @@ def _learned_spans(text: str, field: Field) -> list[tuple[int, int]]:
     windows = _windows(text)
     if not windows:
         return []
-    whole, found = _whole_text(text, len(windows)), []
+    whole, values, found = _whole_text(text, len(windows)), set(_values(text)), []
     for window, (tags, over) in zip(windows, field.decode([_features(text, w, whole) for w in windows])):
         begins = [i for i, tag in enumerate(tags) if tag == _BEGIN]
         for i in begins:
@@ -214,7 +244,7 @@ def _learned_spans(text: str, field: Field) -> list[tuple[int, int]]:
             while end < len(tags) and tags[end] == _INSIDE:
                 end += 1
             span = (window[i][0], window[end - 1][1])
-            if over[i:end].mean() >= MIN_MARGIN and _VALUE.search(text, *span):
+            if over[i:end].mean() >= MIN_MARGIN and not values.isdisjoint(window[i:end]):
                 found.append(span)
     return found
 
