@@ -118,9 +118,10 @@ def _ancestors(nodes: DataFrame, folder: str) -> tuple[list[DataFrame], DataFram
         steps.append(reach.where("up is not null").select("node", "up"))
         waiting = left
         above = reach.select(F.col("node").alias("up"), F.col("up").alias("_up"), F.col("score").alias("_score"), F.col("length").alias("_length"))
-        reach = reach.join(above, "up", "left").select(
-            "node", F.col("_up").alias("up"), (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"),
-            (F.col("length") + F.coalesce("_length", F.lit(0))).alias("length"))
+        # Paths that have reached their first message stay as they are.
+        further = reach.where("up is not null").join(above, "up").select(
+            "node", F.col("_up").alias("up"), (F.col("score") + F.col("_score")).alias("score"), (F.col("length") + F.col("_length")).alias("length"))
+        reach = further.unionByName(reach.where("up is null"))
 
 
 def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
