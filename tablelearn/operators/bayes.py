@@ -28,6 +28,12 @@ class NaiveBayesModel:
         rows = [(c, p, [float(v) for v in th]) for c, p, th in zip(self.classes, self.prior, self.theta)]
         return spark.createDataFrame(rows, "label double, prior double, theta array<double>")
 
+    @staticmethod
+    def from_table(table: DataFrame) -> NaiveBayesModel:
+        """The model that :meth:`table` describes."""
+        rows = table.orderBy("label").collect()  # one row for each class
+        return NaiveBayesModel([r["label"] for r in rows], [r["prior"] for r in rows], [r["theta"] for r in rows])
+
 
 def fit_naive_bayes(df: DataFrame, dim: int, smoothing: float = 1.0, features: str = "features",
                     label: str = "label", n_classes: int = 2) -> NaiveBayesModel:

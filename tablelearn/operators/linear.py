@@ -173,3 +173,8 @@ def holdout_log_errors(test: DataFrame, weights: Sequence[np.ndarray], features:
 
 def weights_table(spark, w: Sequence[float]) -> DataFrame:
     return spark.createDataFrame([(j, float(v)) for j, v in enumerate(w)], "dim int, weight double")
+
+
+def weights_from_table(table: DataFrame) -> np.ndarray:
+    """The weights that :func:`weights_table` describes."""
+    return np.array([r["weight"] for r in table.orderBy("dim").collect()])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,27 @@ def classification_summary(scored: DataFrame, label: str = "label", prediction:
         (F.sum(F.col("actual") * F.col("f1")) / F.sum("actual")).alias("weighted_f1"))
 
 
-def curve_areas(scored: DataFrame, label: str = "label", score: str = "score") -> tuple[float, float]:
-    """Exact areas under the precision-recall and ROC curves (one point per distinct score).
+def prediction_measures(scored: DataFrame, predictions: Sequence[str], label: str = "label") -> DataFrame:
+    """One row per column of 0/1 ``predictions``: model, n_total, n_correct, accuracy, area_pr and area_roc.
+
+    A prediction used as a score has two thresholds, so both curves follow from counts, and one pass over the rows
+    is enough for all columns. The precision-recall curve begins at recall 0 with the precision of its first
+    point. Areas are null unless both labels occur, and accuracy is null without rows.
+    """
+    y = F.col(label)
+    counts = [F.struct(F.lit(p).alias("model"), F.count_if(F.col(p) == y).alias("n_correct"), F.count_if((F.col(p) == 1) & (y == 1)).alias("tp"),
+                       F.count_if((F.col(p) == 1) & (y == 0)).alias("fp")) for p in predictions]
+    row = scored.agg(F.count(F.lit(1)).alias("n_total"), F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"), F.array(*counts).alias("m"))
+    tpr, fpr, base = F.try_divide("tp", "pos"), F.try_divide("fp", "neg"), F.try_divide("pos", "n_total")
+    first = F.coalesce(F.try_divide("tp", F.col("tp") + F.col("fp")), base)
+    both = (F.col("pos") > 0) & (F.col("neg") > 0)
+    return row.select("*", F.inline("m")).select(
+        "model", "n_total", "n_correct", F.try_divide("n_correct", "n_total").alias("accuracy"),
+        F.when(both, tpr * first + (1 - tpr) * (first + base) / 2).alias("area_pr"), F.when(both, (1 + tpr - fpr) / 2).alias("area_roc"))
+
+
+def curve_areas(scored: DataFrame, label: str = "label", score: str = "score") -> tuple[float | None, float | None]:
+    """Exact areas under the precision-recall and ROC curves (one point per distinct score); None without rows.
 
     Uses Spark's binary-classification evaluator without binning; it sorts the scores in a
     distributed way and sums trapezoids over cumulative counts.
@@ -38,6 +59,8 @@ def curve_areas(scored: DataFrame, label: str = "label", score: str = "score") -
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     data = scored.select(F.col(label).cast("double").alias("label"), F.col(score).cast("double").alias("score"))
+    if data.isEmpty():
+        return None, None
     ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
     return (ev.setMetricName("areaUnderPR").evaluate(data), ev.setMetricName("areaUnderROC").evaluate(data))
 

@@ -3,17 +3,21 @@ regression, linear SVM, naive Bayes, entropy tree) and evaluate them on the trai
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablelearn.functions.columns import clamp_negative, dot_literal, fill_missing, is_finite_decimal, strip_quotes
-from tablelearn.operators.bayes import fit_naive_bayes
-from tablelearn.operators.linear import fit_gradient, weights_table
-from tablelearn.operators.metrics import classification_summary, curve_areas
+from tablelearn.operators.bayes import NaiveBayesModel, fit_naive_bayes
+from tablelearn.operators.linear import fit_gradient, weights_from_table, weights_table
+from tablelearn.operators.metrics import classification_summary, curve_areas, prediction_measures
 from tablelearn.operators.trees import fit_tree, predict_tree
 from tablelearn.session import run_folder, write_table
-from tablelearn.sources.tables import read_table
+from tablelearn.sources.files import malformed_lines, scan_delimited
+from tablelearn.sources.tables import SCHEMAS, read_table
 
 N_FEATURES = 22
 
@@ -68,15 +72,40 @@ def _persisted_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_pages(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+#: Columns of scored pages beside the scores.
+SCORED = ("urlid", "label")
+
+
+def apply_logistic(pages: DataFrame, weights: Sequence[float], keep: Sequence[str] = SCORED) -> DataFrame:
+    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
+    return (pages.select(*keep, dot_literal(F.col("features"), weights).alias("margin")).withColumn("probability", prob)
+            .withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)))
+
+
+def apply_svm(pages: DataFrame, weights: Sequence[float], keep: Sequence[str] = SCORED) -> DataFrame:
+    return (pages.select(*keep, dot_literal(F.col("features"), weights).alias("margin"))
+            .withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0)))
+
+
+def apply_naive_bayes(pages: DataFrame, model: NaiveBayesModel, keep: Sequence[str] = SCORED) -> DataFrame:
+    x = F.col("features_nonneg")
+    s0, s1 = F.col("score_0"), F.col("score_1")
+    pred = (F.when(s0.isNull() & s1.isNull(), F.lit(None).cast("double"))
+            .when(s0.isNull(), 1.0).when(s1.isNull(), 0.0).when(s1 > s0, 1.0).otherwise(0.0))
+    return (pages.select(*keep, model.score(x, 0.0).alias("score_0"), model.score(x, 1.0).alias("score_1"))
+            .withColumn("prediction", pred))
+
+
+def apply_tree(pages: DataFrame, model, keep: Sequence[str] = SCORED) -> DataFrame:
+    return predict_tree(model, pages).select(*keep, "prediction")
+
+
 def score_logistic(clean: DataFrame, out_dir: str | None = None, iterations: int = 10, step: float = 1.0,
                    reg: float = 0.01) -> DataFrame:
     w = fit_gradient(clean, N_FEATURES, "logistic", iterations, step, reg, "l2")
     if out_dir:
         weights_table(clean.sparkSession, w).write.mode("overwrite").parquet(f"{out_dir}/logistic_weights")
-    margin = dot_literal(F.col("features"), w)
-    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
-    return (clean.select("urlid", "label", margin.alias("margin")).withColumn("probability", prob)
-            .withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)))
+    return apply_logistic(clean, w)
 
 
 def score_svm(clean: DataFrame, out_dir: str | None = None, iterations: int = 10, step: float = 1.0,
@@ -84,27 +113,44 @@ def score_svm(clean: DataFrame, out_dir: str | None = None, iterations: int = 10
     w = fit_gradient(clean, N_FEATURES, "hinge", iterations, step, reg, "l2")
     if out_dir:
         weights_table(clean.sparkSession, w).write.mode("overwrite").parquet(f"{out_dir}/svm_weights")
-    return (clean.select("urlid", "label", dot_literal(F.col("features"), w).alias("margin"))
-            .withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0)))
+    return apply_svm(clean, w)
 
 
 def score_naive_bayes(clean: DataFrame, out_dir: str | None = None, smoothing: float = 1.0) -> DataFrame:
     model = fit_naive_bayes(clean, N_FEATURES, smoothing, features="features_nonneg")
     if out_dir:
         model.table(clean.sparkSession).write.mode("overwrite").parquet(f"{out_dir}/naive_bayes_model")
-    x = F.col("features_nonneg")
-    s0, s1 = F.col("score_0"), F.col("score_1")
-    pred = (F.when(s0.isNull() & s1.isNull(), F.lit(None).cast("double"))
-            .when(s0.isNull(), 1.0).when(s1.isNull(), 0.0).when(s1 > s0, 1.0).otherwise(0.0))
-    return (clean.select("urlid", "label", model.score(x, 0.0).alias("score_0"), model.score(x, 1.0).alias("score_1"))
-            .withColumn("prediction", pred))
+    return apply_naive_bayes(clean, model)
 
 
 def score_tree(clean: DataFrame, out_dir: str | None = None) -> DataFrame:
     model = fit_tree(clean, "classification", max_depth=5, max_bins=32, impurity="entropy")
-    if out_dir:
+    if out_dir and model:
         model.write().overwrite().save(f"{out_dir}/tree_model")
-    return predict_tree(model, clean.select("urlid", "label", "features")).select("urlid", "label", "prediction")
+    return apply_tree(clean, model)
+
+
+#: The four page classifiers: each fits on clean pages, saves its model in a folder and scores the pages.
+CLASSIFIERS = {"logistic": score_logistic, "svm": score_svm, "naive_bayes": score_naive_bayes, "tree": score_tree}
+
+
+def score_with_saved_models(pages: DataFrame, model_dir: str) -> DataFrame:
+    """(urlid, label, and the prediction of each of :data:`CLASSIFIERS`) for clean pages, from the models saved in ``model_dir``.
+
+    The tree's prediction is null if it had no page to learn from.
+    """
+    from pyspark.ml.classification import DecisionTreeClassificationModel
+
+    spark = pages.sparkSession
+    saved = {name: spark.read.parquet(f"{model_dir}/{name}") for name in ("logistic_weights", "svm_weights", "naive_bayes_model")}
+    bayes = NaiveBayesModel.from_table(saved["naive_bayes_model"])
+    tree = DecisionTreeClassificationModel.load(f"{model_dir}/tree_model") if bayes.classes else None
+    scored = pages
+    for name, apply, model in (("logistic", apply_logistic, weights_from_table(saved["logistic_weights"])),
+                               ("svm", apply_svm, weights_from_table(saved["svm_weights"])),
+                               ("naive_bayes", apply_naive_bayes, bayes), ("tree", apply_tree, tree)):
+        scored = apply(scored, model, scored.columns).select(*scored.columns, F.col("prediction").alias(name))
+    return scored.select("urlid", "label", *CLASSIFIERS)
 
 
 def logistic_regression_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -139,17 +185,38 @@ def classifier_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None
     """Accuracy and hard-prediction curve areas of the four page classifiers, cleaning once for all."""
     out = out_dir or run_folder(spark, "classifier_scorecard")
     clean = _persisted_clean(spark, data_dir)
-    rows = []
-    for name, fn in [("logistic", score_logistic), ("svm", score_svm), ("naive_bayes", score_naive_bayes),
-                     ("tree", score_tree)]:
-        scored = fn(clean, out).persist(StorageLevel.MEMORY_AND_DISK)
-        s = classification_summary(scored, "label", "prediction").first()
-        pr, roc = curve_areas(scored, "label", "prediction")
-        rows.append((name, s["n_total"], s["n_correct"], s["accuracy"], pr, roc))
-        scored.unpersist()
+    for fit in CLASSIFIERS.values():
+        fit(clean, out)
+    measures = prediction_measures(score_with_saved_models(clean, out), list(CLASSIFIERS))
+    measures = write_table(measures, f"{out}/measures")
     clean.unpersist()
-    return spark.createDataFrame(rows, "model string, n_total bigint, n_correct bigint, accuracy double, "
-                                       "area_pr double, area_roc double")
+    return measures
+
+
+def page_lines_schema() -> T.StructType:
+    """Columns of a raw page line: the features take the fields between the category and the label."""
+    fields = {f.name: f for f in SCHEMAS["labeled_pages"].fields}
+    return T.StructType([fields[c] for c in ("url", "urlid", "boilerplate", "category", "features", "label")])
+
+
+def page_models_on_new_pages(spark: SparkSession, training: str, new: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the four page classifiers on one raw file, save them, and judge the saved models on another file.
+
+    Both paths hold headerless tab-separated lines; malformed lines and pages go to quarantine tables. One row per
+    model: its name, the well-formed pages of each file, and accuracy and curve areas on the new pages.
+    """
+    out, clean = out_dir or run_folder(spark, "page_models_on_new_pages"), {}
+    for name, path in (("training", training), ("new", new)):
+        write_table(malformed_lines(spark, path, page_lines_schema(), "\t"), f"{out}/{name}_malformed_lines")
+        good, bad = parse_pages(scan_delimited(spark, path, page_lines_schema(), "\t"))
+        write_table(bad, f"{out}/{name}_quarantine")
+        clean[name] = write_table(good, f"{out}/{name}_pages")
+    for fit in CLASSIFIERS.values():
+        fit(clean["training"], out)
+    predictions = write_table(score_with_saved_models(clean["new"], out), f"{out}/predictions")
+    measures = prediction_measures(predictions, list(CLASSIFIERS))
+    return measures.select("model", F.lit(clean["training"].count()).cast("long").alias("n_train"), F.col("n_total").alias("n_test"),
+                           "accuracy", "area_pr", "area_roc")
 
 
 def naive_bayes_page_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
