@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,17 +26,20 @@ class Centres:
 
 def fit_kmeans(points: DataFrame, k: int = 5, iterations: int = 10, seeds: Sequence[int] = (42, 43, 44),
                features: str = "features") -> Centres:
-    """Fit k-means once per seed and keep the run with the lowest training cost."""
+    """Fit k-means once per seed and keep the run with the lowest training cost; no centres without points."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    data = points.select(array_to_vector(F.col(features)).alias("_fv"))
+    data = points.select(array_to_vector(F.col(features)).alias("_fv")).persist(StorageLevel.MEMORY_AND_DISK)
+    if data.isEmpty():
+        return Centres([])
     best = None
     for seed in seeds:
         model = KMeans(k=k, maxIter=iterations, seed=seed, featuresCol="_fv").fit(data)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)
+    data.unpersist()
     return Centres([[float(x) for x in c] for c in best[1].clusterCenters()])
 
 

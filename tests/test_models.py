@@ -136,10 +136,10 @@ def test_als_takes_any_64_bit_ids(spark):
     assert ids == {("user", r[0]) for r in rows} | {("item", r[1]) for r in rows}
 
 
-def test_top_k_block_pairs_are_spread_over_tasks(spark):
+def test_top_k_over_several_blocks_with_ties(spark):
     vectors = spark.range(400).select("id", F.array(F.col("id") % 7, F.col("id") % 3, F.lit(1)).alias("features"))
+    assert "REPARTITION_BY_NUM" in recommend_top_k(vectors, vectors, k=3)._jdf.queryExecution().executedPlan().toString()
     pairs = recommend_top_k(vectors, vectors, k=3, block_size=50)
-    assert "REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
     got = {(r["user_id"], r["rank"]): r["item_id"] for r in pairs.collect()}
     for u in range(0, 400, 37):
         want = sorted(range(400), key=lambda i: (-((u % 7) * (i % 7) + (u % 3) * (i % 3) + 1), i))[:3]
