@@ -21,6 +21,7 @@ from tablelearn.operators.text import (
     document_frequencies,
     hashed_position,
     nearest_by_cosine,
+    sparse_vectors,
     term_counts,
     tfidf,
     word_vectors,
@@ -170,6 +171,21 @@ def post_tfidf(spark: SparkSession, data_dir: str, path_contains: str | None = N
     return tfidf(term_counts(docs), idf, m).select("path", "term", "tf", "tfidf")
 
 
+def labeled_post_vectors(spark: SparkSession, data_dir: str, width: int = DEFAULT_WIDTH, out_dir: str | None = None) -> DataFrame:
+    """Every message as a sparse vector of its hashed TF-IDF weights, with its class number; written out.
+
+    Class numbers and inverse document frequencies are fitted on the training messages only; a class that these
+    don't have is null.
+    """
+    out = out_dir or run_folder(spark, "labeled_post_vectors")
+    toks = write_table(tokenized(spark, data_dir), f"{out}/tokens")
+    index = write_table(fit_label_index(toks.filter(F.col("split") == "train")), f"{out}/label_index")
+    idf, m = _train_idf(toks)
+    idf = write_table(idf, f"{out}/idf")
+    docs = toks.select("path", "split", "label").join(index, "label", "left").select("path", "split", F.col("idx").alias("label_idx"))
+    return write_table(sparse_vectors(tfidf(term_counts(toks), idf, m), docs, width=width), f"{out}/vectors")
+
+
 LABEL_INDEX_SQL = f"""
 SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS idx
 FROM (SELECT DISTINCT label FROM {_POSTS_SQL} WHERE split = 'train' AND label IS NOT NULL)
