@@ -8,8 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# An index wider than this is not a sensible one-hot layout; fitting refuses it rather than
-# pulling an unbounded table to the driver.
+from tablelearn.operators.joins import join_frequent_apart
+from tablelearn.operators.numbering import row_index
+from tablelearn.session import run_folder, write_table
+
+# An index wider than this makes no sensible dense row; fitting refuses it rather than pulling an
+# unbounded table to the driver. ``category_table`` and ``sparse_one_hot`` take any number of values.
 MAX_INDEX_ROWS = 100_000
 
 
@@ -29,6 +33,42 @@ class CategoryIndex:
         return spark.createDataFrame(rows, "column string, value string, idx int, offset int")
 
 
+def category_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column, value, idx, offset, n): the same index as a table of any size, with the rows that have each value.
+
+    Values are strings numbered from 0 in string order within their column; ``offset`` counts the values of all earlier columns.
+    Nulls have no place in it.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("place"), F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                                for i, c in enumerate(cols)]))
+    counts = df.select(pairs.alias("p")).select("p.*").where("value is not null").groupBy("place", "column", "value").agg(F.count(F.lit(1)).alias("n"))
+    numbered = row_index(counts, [F.col("place"), F.col("value")], "position")
+    offsets = numbered.groupBy(F.col("column").alias("_column")).agg(F.min("position").alias("offset"))  # one row for each column
+    return numbered.join(F.broadcast(offsets), F.col("column") == F.col("_column")).select(
+        "column", "value", (F.col("position") - F.col("offset")).cast("int").alias("idx"), F.col("offset").cast("int").alias("offset"), "n")
+
+
+def sparse_one_hot(df: DataFrame, index: DataFrame, cols: Sequence[str], numeric: Sequence[str] = ()) -> DataFrame:
+    """Each row of ``df`` as ``row`` with the ``positions`` and ``values`` of its one-hot vector.
+
+    ``index`` is a :func:`category_table` of ``cols``; the ``numeric`` columns follow its last position. Rows meet the index by
+    a join, so a column may have any number of values. A null, or a value that the index lacks, has no position.
+    """
+    # Written once, so that row numbers stay as they are.
+    rows = write_table(df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id")), run_folder(df.sparkSession, "one-hot"))
+    key = F.concat_ws("\0", "column", "value")
+    cells = F.array(*[F.concat(F.lit(f"{c}\0"), F.col(f"row.{c}").cast("string")) for c in cols])
+    cells = rows.select("id", F.explode(F.array_compact(cells)).alias("cell"))
+    lookup = index.select(key.alias("cell"), (F.col("offset") + F.col("idx")).alias("position"), "n")
+    found = join_frequent_apart(cells, lookup, "cell", "n").where("position is not null")
+    hot = found.groupBy("id").agg(F.sort_array(F.collect_list("position")).alias("hot"))
+    width = index.count()
+    hot_or_none = F.coalesce("hot", F.array().cast("array<int>"))
+    return rows.join(hot, "id", "left").select(
+        "row", F.concat(hot_or_none, F.array(*[F.lit(width + i) for i in range(len(numeric))]).cast("array<int>")).alias("positions"),
+        F.concat(F.transform(hot_or_none, lambda _: F.lit(1.0)), F.array(*[F.col(f"row.{c}").cast("double") for c in numeric]).cast("array<double>")).alias("values"))
+
+
 def fit_category_index(df: DataFrame, cols: Sequence[str]) -> CategoryIndex:
     """Distinct values of each column written as strings, sorted as strings, numbered from 0.
 

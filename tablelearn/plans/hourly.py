@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import dot_literal
-from tablelearn.operators.encoding import fit_category_index, one_hot_features, raw_features
+from tablelearn.operators.encoding import category_table, fit_category_index, one_hot_features, raw_features
 from tablelearn.operators.linear import (
     LeastSquaresStats,
     descend_least_squares,
@@ -81,8 +81,7 @@ def hourly_category_index(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or run_folder(spark, "hourly_category_index")
     clean, quarantine = split_hourly(read_table(spark, data_dir, "hourly_demand"))
     write_table(quarantine, f"{out}/quarantine")
-    index = fit_category_index(clean, CATEGORY_COLUMNS)
-    return write_table(index.table(spark), f"{out}/category_index")
+    return write_table(category_table(clean, CATEGORY_COLUMNS).drop("n"), f"{out}/category_index")
 
 
 _VALUE_OF_SQL = "CASE i.\"column\" " + " ".join(
@@ -141,8 +140,14 @@ def hourly_target_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 F.sqrt(c).alias("sqrt_cnt"))
 
 
+def _width(rows: DataFrame) -> int:
+    """Length of the feature arrays; 0 without rows."""
+    first = rows.select(F.size("features")).first()
+    return first[0] if first else 0
+
+
 def _fit_linear(rows: DataFrame, iterations: int = 10, step: float = 0.1) -> np.ndarray:
-    dim = len(rows.select("features").first()[0])
+    dim = _width(rows)
     return descend_least_squares(least_squares_stats(rows, dim), iterations, step, 0.0, None)
 
 
@@ -177,7 +182,7 @@ def hourly_log_linear_regression(spark: SparkSession, data_dir: str, out_dir: st
 def _tree(spark: SparkSession, data_dir: str, out: str | None):
     rows = raw_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_tree(rows, "regression", max_depth=5, max_bins=32, impurity="variance")
-    if out:
+    if out and model:
         model.write().overwrite().save(f"{out}/tree_model")
     return rows, model
 
@@ -189,9 +194,9 @@ def hourly_tree_regressor(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def hourly_tree_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Depth and node count of the hourly regression tree."""
+    """Depth and node count of the hourly regression tree; no row if there is nothing to learn from."""
     _, model = _tree(spark, data_dir, None)
-    return spark.createDataFrame([(int(model.depth), int(model.numNodes))], "depth int, num_nodes int")
+    return spark.createDataFrame([(int(model.depth), int(model.numNodes))] if model else [], "depth int, num_nodes int")
 
 
 HOURLY_HOLDOUT_SPLIT_SQL = f"""
@@ -227,7 +232,7 @@ def run_sweeps(spark: SparkSession, data_dir: str, sweeps: dict[str, list[tuple[
                out_dir: str | None = None) -> DataFrame:
     """Hold-out RMSLE of every setting of ``sweeps``: one statistics pass and one test pass in total."""
     train, test = _split_encoded(spark, data_dir)
-    dim = len(train.select("features").first()[0])
+    dim = _width(train)
     stats = least_squares_stats(train, dim)
     rows, weights = [], []
     for name, settings in sweeps.items():
@@ -247,7 +252,7 @@ def run_sweeps(spark: SparkSession, data_dir: str, sweeps: dict[str, list[tuple[
 def hourly_holdout_rmsle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSLE of the linear model (10 iterations, step 0.1) trained on the hold-out training rows."""
     train, test = _split_encoded(spark, data_dir)
-    dim = len(train.select("features").first()[0])
+    dim = _width(train)
     stats = least_squares_stats(train, dim)
     w = descend_least_squares(stats, 10, 0.1, 0.0, None)
     n_test, n_invalid, rmsle = holdout_log_errors(test, [w])[0]
@@ -263,8 +268,7 @@ def sweep_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train, test = (part.withColumn("features", F.array_append("features", F.lit(1.0)))
                    for part in _split_encoded(spark, data_dir))
-    first = train.select(F.size("features")).first()
-    dim = first[0] if first else 1
+    dim = max(1, _width(train))
     stats = least_squares_stats(train, dim)
     plain = LeastSquaresStats(stats.n, stats.xtx[:-1, :-1], stats.xty[:-1])
     weights = [np.append(descend_least_squares(plain, 10, 0.1, 0.0, None), 0.0),
@@ -322,7 +326,8 @@ def hourly_regression_report(spark: SparkSession, data_dir: str, out_dir: str |
     raw = clean.select(F.col("cnt").cast("double").alias("label"),
                        raw_features(CATEGORY_COLUMNS + NUMERIC_COLUMNS).alias("features"))
     tree = fit_tree(raw, "regression", max_depth=5, max_bins=32, impurity="variance")
-    tree.write().overwrite().save(f"{out}/tree_model")
+    if tree:
+        tree.write().overwrite().save(f"{out}/tree_model")
     tree_pred = predict_tree(tree, raw, out="predicted").select(F.col("label").alias("actual"), "predicted")
     parts = [regression_errors(d).withColumn("model", F.lit(m)) for m, d in
              [("linear", lin), ("log_linear", log), ("tree", tree_pred)]]

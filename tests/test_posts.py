@@ -2,7 +2,7 @@ from collections import defaultdict
 
 import pytest
 
-from tablelearn.operators import text as X
+from tablelearn.operators import joins as X
 from tablelearn.plans import posts
 
 
@@ -28,9 +28,9 @@ def test_vectors_hold_the_tfidf_weights(spark, sf001, odd_dir):
 
 @pytest.mark.parametrize("frequent", [0, 2, 100])
 def test_frequent_and_rare_terms_are_joined_alike(spark, monkeypatch, frequent):
-    monkeypatch.setattr(X, "FREQUENT_TERMS", frequent)
+    monkeypatch.setattr(X, "FREQUENT_KEYS", frequent)
     rows = [("d", "a", 1), ("d", "b", 2), ("e", "a", 3), ("e", "zz", 4), ("e", None, 5), ("e", "a", 3)]
     terms = spark.createDataFrame([("a", 9, 0.5), ("b", 5, 0.25), ("c", 7, 0.1)], "term string, n int, w double")
-    got = X.join_by_term(spark.createDataFrame(rows, "path string, term string, tf int"), terms, "n").collect()
+    got = X.join_frequent_apart(spark.createDataFrame(rows, "path string, term string, tf int"), terms, "term", "n").collect()
     known = {"a": (9, 0.5), "b": (5, 0.25)}
     assert sorted(map(tuple, got), key=repr) == sorted(((*r, *known.get(r[1], (None, None))) for r in rows), key=repr)
