@@ -214,25 +214,18 @@ def classify_messages(spark: SparkSession, data_dir: str, width: int | None = DE
 
     Returns ``(path, label, predicted)`` for every test message.
     """
-    toks = tokenized(spark, data_dir)
+    out = out_dir or run_folder(spark, "message_classifier")
+    toks = write_table(tokenized(spark, data_dir), f"{out}/tokens")
     idf, m = _train_idf(toks)
-    weights = tfidf(term_counts(toks), idf, m)
+    idf = write_table(idf, f"{out}/idf")
     feature = hashed_position(F.col("term"), width) if width else F.col("term")
-    values = weights.groupBy("path", feature.alias("feature")).agg(F.sum("tfidf").alias("value"))
-    n_features = width if width else idf.count()
+    values = tfidf(term_counts(toks), idf, m).groupBy("path", feature.alias("feature")).agg(F.sum("tfidf").alias("value"))
+    values = write_table(values, f"{out}/values")
     train_docs = toks.filter((F.col("split") == "train") & F.col("label").isNotNull()).select("path", "label")
-    index = fit_label_index(train_docs)
-    model = NaiveBayesTextModel.fit(values.join(train_docs.select("path"), "path", "left_semi"),
-                                    train_docs, n_features)
-    if out_dir:
-        write_table(index, f"{out_dir}/label_index")
-        write_table(model.deltas, f"{out_dir}/model_weights")
-        spark.createDataFrame(list(zip(model.classes, model.prior, model.base)),
-                              "label string, prior double, base double").write.mode("overwrite") \
-            .parquet(f"{out_dir}/model_classes")
+    write_table(fit_label_index(train_docs), f"{out}/label_index")
+    model = NaiveBayesTextModel.fit(values, train_docs, width if width else idf.count(), out)
     test_docs = toks.filter(F.col("split") == "test").select("path", "label")
-    test_values = values.join(test_docs.select("path"), "path", "left_semi")
-    return model.predict(test_values, test_docs).select("path", "label", "predicted")
+    return model.predict(values.join(test_docs.select("path"), "path", "left_semi"), test_docs).select("path", "label", "predicted")
 
 
 def text_classify(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -253,6 +246,8 @@ def word2vec_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = out_dir or run_folder(spark, "word2vec")
     train = tokenized(spark, data_dir).filter(F.col("split") == "train")
     model = word_vectors(train)
+    if model is None:
+        return write_table(spark.createDataFrame([], "word string, vector array<float>"), f"{out}/word_vectors")
     from pyspark.ml.functions import vector_to_array
 
     vectors = model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))

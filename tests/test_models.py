@@ -1,3 +1,5 @@
+import tempfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -78,7 +80,7 @@ def test_text_naive_bayes_matches_dense_formula(spark):
     labels = [("a", "L1"), ("b", "L2"), ("c", "L1")]
     v = spark.createDataFrame(vals, "path string, feature string, value double")
     lab = spark.createDataFrame(labels, "path string, label string")
-    model = NaiveBayesTextModel.fit(v, lab, width=3)
+    model = NaiveBayesTextModel.fit(v, lab, 3, tempfile.mkdtemp())
     test_vals = spark.createDataFrame([("t1", "x", 1.0), ("t2", "y", 2.0)], "path string, feature string, value double")
     test_docs = spark.createDataFrame([("t1", "L1"), ("t2", "L2"), ("t3", "L1")], "path string, label string")
     got = {r["path"]: r["predicted"] for r in model.predict(test_vals, test_docs).collect()}

@@ -1,8 +1,13 @@
-from collections import defaultdict
+import math
+import random
+import tempfile
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablelearn.operators import joins as X
+from tablelearn.operators.text import NaiveBayesTextModel
 from tablelearn.plans import posts
 
 
@@ -34,3 +39,68 @@ def test_frequent_and_rare_terms_are_joined_alike(spark, monkeypatch, frequent):
     got = X.join_frequent_apart(spark.createDataFrame(rows, "path string, term string, tf int"), terms, "term", "n").collect()
     known = {"a": (9, 0.5), "b": (5, 0.25)}
     assert sorted(map(tuple, got), key=repr) == sorted(((*r, *known.get(r[1], (None, None))) for r in rows), key=repr)
+
+
+def _classified(values, labels, docs, width):
+    """Plain version: values {doc: {feature: value}}, labels {doc: class}; the best class of each of ``docs``."""
+    classes = sorted(set(labels.values()))
+    sums, n = {c: defaultdict(float) for c in classes}, Counter(labels.values())
+    for doc, c in labels.items():
+        for feature, value in values.get(doc, {}).items():
+            sums[c][feature] += value
+    total = {c: sum(sums[c].values()) + width for c in classes}
+    return {d: max(classes, key=lambda c: math.log((n[c] + 1) / (len(labels) + len(classes))) + sum(
+        x * math.log((sums[c][j] + 1) / total[c]) for j, x in values.get(d, {}).items())) for d in docs}
+
+
+def test_classifier_matches_the_formula_for_many_small_classes(spark):
+    rng = random.Random(4)
+    values = {i: {f"f{rng.randrange(50)}": rng.random() * 3 for _ in range(rng.randrange(6))} for i in range(500)}
+    labels = {i: f"c{rng.randrange(90) ** 2 // 90}" for i in range(400)}
+    v = spark.createDataFrame([(i, j, x) for i, own in values.items() for j, x in own.items()], "path int, feature string, value double")
+    docs = spark.createDataFrame([(i, "x") for i in range(400, 500)], "path int, extra string")
+    model = NaiveBayesTextModel.fit(v, spark.createDataFrame(list(labels.items()), "path int, label string"), 60, tempfile.mkdtemp())
+    got = model.predict(v.where("path >= 400"), docs)
+    assert got.columns == ["path", "extra", "predicted"]
+    assert {r["path"]: r["predicted"] for r in got.collect()} == _classified(values, labels, range(400, 500), 60)
+
+
+def test_more_classes_than_fit_on_the_driver(spark):
+    n = 150_000
+    docs = spark.range(n).select(F.col("id").alias("path"), F.concat(F.lit("c"), "id").alias("label"), F.concat(F.lit("f"), "id").alias("feature"), F.lit(1.0).alias("value"))
+    model = NaiveBayesTextModel.fit(docs.drop("label"), docs.select("path", "label"), n, tempfile.mkdtemp())
+    got = model.predict(docs.drop("label"), docs.select("path", "label"))
+    assert got.where("predicted = label").count() == n
+
+
+def test_messages_get_the_class_of_the_formula(spark, sf001):
+    corpus = posts.corpus(spark, sf001).collect()
+    values = defaultdict(dict)
+    for r in posts.post_tfidf(spark, sf001).collect():
+        values[r["path"]][r["term"]] = r["tfidf"]
+    labels = {r["path"]: r["label"] for r in corpus if r["split"] == "train"}
+    test = {r["path"]: r["label"] for r in corpus if r["split"] == "test"}
+    wanted = _classified(values, labels, test, 1 << 18)
+    got = {r["path"]: r for r in posts.text_classify(spark, sf001).collect()}
+    assert {p: r["label"] for p, r in got.items()} == test
+    assert sum(got[p]["predicted"] != c for p, c in wanted.items()) <= 0.01 * len(test)
+    measured = posts.text_classify_metrics(spark, sf001).first()
+    assert (measured["n_test"], measured["n_correct"]) == (len(test), sum(r["predicted"] == r["label"] for r in got.values()))
+
+
+def test_hashed_profiles_count_tokens_terms_and_positions(spark, sf001):
+    tokens = {r["path"]: r["tokens"] for r in posts.tokenize_posts(spark, sf001).collect()}
+    rows = posts.hashed_term_vectors(spark, sf001).collect()
+    assert {r["path"]: (r["width"], r["n_tokens"], r["n_distinct_terms"]) for r in rows} == {p: (1 << 18, len(t), len(set(t))) for p, t in tokens.items()}
+    assert all(r["n_distinct_terms"] - 10 - r["n_distinct_terms"] ** 2 / (1 << 18) <= r["n_nonzero"] <= r["n_distinct_terms"] for r in rows)
+
+
+def test_word_vectors_and_synonyms(spark, sf01):
+    seen = Counter(t for r in posts.tokenized(spark, sf01).where("split = 'train'").collect() for t in r["tokens"])
+    vectors = {r["word"]: r["vector"] for r in posts.word2vec_vectors(spark, sf01).collect()}
+    assert set(vectors) == {w for w, n in seen.items() if n >= 5} and {len(v) for v in vectors.values()} == {100}
+    word = max(vectors)
+    near = posts.word2vec_synonyms(spark, sf01, word, 5).collect()
+    assert [r["rank"] for r in near] == [1, 2, 3, 4, 5] and word not in {r["word"] for r in near}
+    assert [r["similarity"] for r in near] == sorted((r["similarity"] for r in near), reverse=True) and all(abs(r["similarity"]) <= 1 + 1e-6 for r in near)
+    assert posts.word2vec_synonyms(spark, sf01, "no such word").collect() == []
