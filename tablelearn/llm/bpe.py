@@ -113,7 +113,8 @@ def _encode_long(texts: DataFrame, codec: Codec, chunk: int, overlap: int) -> Da
 
 
 def encode_texts(docs: DataFrame, codec: Codec, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
-    """Add ``token_ids`` (binary) to ``docs``; all columns and rows stay."""
+    """Add ``token_ids`` (binary) to ``docs``, in place of a column of that name; all other columns and rows stay."""
+    docs = docs.drop("token_ids")
     long = F.coalesce(F.char_length("text") > chunk, F.lit(False))
     short = docs.where(~long).withColumn("token_ids", codec.encode(F.col("text")))
     longer = docs.where(long).withColumn("_key", F.sha2("text", 256))

@@ -200,7 +200,7 @@ def _blocks(items: DataFrame, window: int, block_words: int) -> Iterator[tuple]:
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Add a struct column ``found`` to ``docs``: word count, positions of hit words, byte ranges to cut, item ids.
 
-    ``items`` has the columns item_id and text. Columns of ``docs`` stay as they are.
+    ``items`` has the columns item_id and text. Other columns of ``docs`` stay as they are; one named ``found`` is replaced.
     """
     spark = docs.sparkSession
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text")
@@ -234,11 +234,11 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, max
 
     Other documents come back unchanged, with the columns of ``docs``.
     """
-    found = find_passages(docs, items, window)
+    found = find_passages(docs.select(F.struct("*").alias("doc"), "text"), items, window)
     hit = F.size("found.hits")
     kept = found.where(hit <= F.col("found.n_words") * F.lit(max_coverage))
     text = F.when(hit > 0, _without(F.col("text"), F.col("found.cuts"))).otherwise(F.col("text"))
-    return kept.withColumn("text", text).select(*docs.columns)
+    return kept.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,9 +48,18 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows of which an equal text with a smaller doc_id exists."""
-    dropped = find_copies(docs).where("not kept").select(F.col("doc_id").alias("_id"), F.col("raw_hash").alias("_hash")).distinct()
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    """``docs`` with one row of each group of equal texts: that with the smallest doc_id, any of those if it occurs repeatedly."""
+    copies = write_table(find_copies(docs), run_folder(docs.sparkSession, "copies"))
+    own = [F.col("doc_id").alias("_id"), F.col("raw_hash").alias("_hash")]
+    same_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    first = docs.join(copies.where("not kept").select(*own).distinct(), same_row, "left_anti")
+    tied = copies.where("kept").groupBy("text_sha256").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    if tied.isEmpty():
+        return first
+    # Only rows that tie are dealt by their text.
+    tied = copies.where("kept").join(tied, "text_sha256", "left_semi").select(*own, F.col("text_sha256").alias("_text")).distinct()
+    marked = first.join(tied, same_row, "left")
+    return marked.where("_text is null").unionByName(marked.where("_text is not null").dropDuplicates(["_text"])).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -267,9 +267,13 @@ def link_documents(docs: DataFrame, block: int = BLOCK) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, that of the smallest doc_id, of each component of linked documents."""
-    dropped = link_documents(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document, that of the smallest doc_id, of each component of linked documents.
+
+    Rows are told apart by id and text, so a repeated id takes no other text with it.
+    """
+    own = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    dropped = link_documents(docs.select(own.alias("doc_id"), "text")).where("component_id <> doc_id").select(F.col("doc_id").alias("_own")).distinct()
+    return docs.join(dropped, own == F.col("_own"), "left_anti")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
