@@ -7,7 +7,10 @@ before the next one reads it, so a lost executor never costs more than one stage
 2. ``exact copies``: of equal texts one stays.
 3. ``near copies``: of linked similar texts one stays.
 4. ``benchmark passages``: benchmark text is cut out; texts that mainly consist of it go.
-5. ``encode``: the texts become token ids.
+5. ``encode``: the texts become token ids, which are decoded again to check them.
+
+Null texts count as empty. Rows are told apart by id and text, so a repeated id takes no other text with it, and of identical
+rows one stays. An empty table gives an empty corpus. Other columns pass all stages but the last.
 """
 
 from __future__ import annotations
@@ -44,10 +47,11 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, by the ranks in the folder that TOKENIZER_DIR names."""
+    """Token ids of every document, by the ranks in the folder that TOKENIZER_DIR names, and whether they decode to its text."""
     codec = bpe.Codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
     encoded = bpe.encode_texts(docs, codec)
-    return encoded.select("doc_id", "lang", "source", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"))
+    return encoded.select("doc_id", "lang", "source", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          (codec.decode(F.col("token_ids")) == F.coalesce("text", F.lit("")).cast("binary")).alias("restored"))
 
 
 STAGES = [
