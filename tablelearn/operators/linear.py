@@ -23,6 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablelearn.functions.columns import dot_literal
 
@@ -106,6 +107,31 @@ def least_squares_stats(df: DataFrame, dim: int, features: str = "features", lab
     return LeastSquaresStats(int(round(acc[-1])), acc[: dim * dim].reshape(dim, dim), acc[dim * dim: dim * dim + dim])
 
 
+def running_least_squares_stats(df: DataFrame, dim: int, group: str, features: str = "features",
+                                label: str = "label") -> list[tuple[object, LeastSquaresStats]]:
+    """For each value of ``group`` in order, the statistics of all rows with smaller values, from one pass over the rows.
+
+    The driver gets as many numbers per group as one model has.
+    """
+    import pandas as pd
+
+    def partial(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        for pdf in batches:
+            for key, rows in pdf.groupby("g"):
+                x, y = np.stack(rows["f"].to_numpy()).astype(float), rows["y"].to_numpy(dtype=float)
+                both = np.concatenate([(x.T @ x).ravel(), x.T @ y, [len(rows)]])
+                at = np.flatnonzero(both)
+                yield pd.DataFrame({"g": key, "pos": at.astype("int32"), "v": both[at]})
+
+    rows = df.select(F.col(group).alias("g"), F.col(features).alias("f"), F.col(label).cast("double").alias("y"))
+    parts = rows.mapInPandas(partial, df.select(F.col(group).alias("g")).schema.add("pos", T.IntegerType()).add("v", T.DoubleType())).groupBy("g", "pos").agg(F.sum("v").alias("v"))
+    merged, total, out = parts.toPandas(), np.zeros(dim * dim + dim + 1), []
+    for key, own in sorted(merged.groupby("g"), key=lambda part: part[0]):
+        out.append((key, LeastSquaresStats(int(total[-1]), total[:dim * dim].reshape(dim, dim).copy(), total[dim * dim:-1].copy())))
+        total[own["pos"]] += own["v"]
+    return out
+
+
 def descend_least_squares(stats: LeastSquaresStats, iterations: int = 10, step: float = 0.1, reg: float = 0.0,
                           reg_type: str | None = "l2", tol: float = 0.001,
                           snapshots: Sequence[int] | None = None) -> np.ndarray | dict[int, np.ndarray]:

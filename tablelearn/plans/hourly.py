@@ -10,19 +10,21 @@ more pass over the test rows.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablelearn.functions.columns import dot_literal
+from tablelearn.functions.columns import array_dot, dot_literal
 from tablelearn.operators.encoding import category_table, fit_category_index, one_hot_features, raw_features
 from tablelearn.operators.linear import (
     LeastSquaresStats,
     descend_least_squares,
     holdout_log_errors,
     least_squares_stats,
+    running_least_squares_stats,
     weights_table,
 )
 from tablelearn.operators.metrics import regression_errors
@@ -307,6 +309,47 @@ def hourly_sweep_grid(spark: SparkSession, data_dir: str, out_dir: str | None =
     return run_sweeps(spark, data_dir, SWEEPS, out_dir or run_folder(spark, "hourly_sweep_grid"))
 
 
+def hourly_rolling_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Errors per month of three forecasts made from all earlier months: the linear model, the tree and a plain average.
+
+    The average is that of the same station and hour, or of all earlier rows if there are none. The first month has
+    nothing to learn from and is left out. Every forecast is written beside the actual count.
+    """
+    out = out_dir or run_folder(spark, "hourly_rolling_forecast")
+    clean = clean_hourly(spark, data_dir)
+    index = fit_category_index(clean, CATEGORY_COLUMNS)
+    rows = write_table(clean.select(
+        "instant", F.substring("dteday", 1, 7).alias("month"), "station_id", "hr", F.col("cnt").cast("double").alias("label"),
+        one_hot_features(index, NUMERIC_COLUMNS).alias("features"), raw_features(CATEGORY_COLUMNS + NUMERIC_COLUMNS).alias("raw")), f"{out}/rows")
+
+    stats = running_least_squares_stats(rows, index.width + len(NUMERIC_COLUMNS), "month")[1:]
+    models = spark.createDataFrame([(month, s.n, descend_least_squares(s, 10, 0.1, 0.0, None).tolist()) for month, s in stats],
+                                   "month string, n_train long, weights array<double>")
+
+    def earlier_mean(*keys: str) -> DataFrame:
+        """(keys, month, mean count in the months before) for the months in which the keys occur."""
+        before = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+        sums = rows.groupBy(*keys, "month").agg(F.sum("label").alias("s"), F.count(F.lit(1)).alias("n"))
+        return sums.select(*keys, "month", (F.sum("s").over(before) / F.sum("n").over(before)).alias("_".join(("mean", *keys))))
+
+    test = (rows.join(F.broadcast(models), "month").join(earlier_mean("station_id", "hr"), ["station_id", "hr", "month"], "left")
+            .join(F.broadcast(earlier_mean()), "month"))
+    test = write_table(test.select("month", "instant", "n_train", F.col("label").alias("actual"), "raw", array_dot(F.col("features"), F.col("weights")).alias("linear"),
+                                   F.coalesce("mean_station_id_hr", "mean").alias("average")), f"{out}/inputs")
+    trees = [predict_tree(fit_tree(rows.where(F.col("month") < month), "regression", max_depth=5, max_bins=32, impurity="variance", features="raw"),
+                          test.where(F.col("month") == month), "raw", "tree") for month, _ in stats]
+    forecasts = reduce(DataFrame.unionByName, trees, test.limit(0).withColumn("tree", F.lit(None).cast("double")))
+    forecasts = write_table(forecasts.drop("raw"), f"{out}/forecasts")
+
+    def errors(name: str) -> list[Column]:
+        p, y = F.col(name), F.col("actual")
+        usable = F.count_if((p <= -1) | (y <= -1)) == 0
+        return [F.avg(F.abs(p - y)).alias(f"{name}_mae"), F.when(usable, F.sqrt(F.avg(F.pow(F.log1p(p) - F.log1p(y), 2)))).alias(f"{name}_rmsle")]
+
+    return forecasts.groupBy("month", "n_train").agg(F.count(F.lit(1)).alias("n_test"), *errors("linear"), *errors("tree"), *errors("average")).select(
+        "month", "n_train", "n_test", *[f"{name}_{error}" for name in ("linear", "tree", "average") for error in ("mae", "rmsle")])
+
+
 def hourly_regression_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Training errors of the linear, log-target and tree models on all clean rows."""
     out = out_dir or run_folder(spark, "hourly_regression_report")

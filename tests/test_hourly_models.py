@@ -78,3 +78,24 @@ def test_log_model_predicts_on_both_scales(spark, sf001):
     expected = x @ descend(x, np.log(rows["cnt"].to_numpy()), 10, 0.1)
     assert got["log_predicted"].to_numpy() == pytest.approx(expected)
     assert got["predicted"].to_numpy() == pytest.approx(np.exp(expected))
+
+
+def test_rolling_forecast_uses_earlier_months_only(spark, sf001):
+    rows = hourly.encoded_rows(spark, sf001).select("instant", "features").join(hourly.clean_hourly(spark, sf001), "instant").toPandas().sort_values("instant")
+    rows["month"] = rows["dteday"].str[:7]
+    x, y = np.stack(rows["features"].to_numpy()), rows["cnt"].to_numpy(float)
+    got = {r["month"]: r for r in hourly.hourly_rolling_forecast(spark, sf001).collect()}
+    months = sorted(rows["month"].unique())
+    assert sorted(got) == months[1:]
+    for month in (months[1], months[7], months[-1]):
+        old, new = (rows["month"] < month).to_numpy(), (rows["month"] == month).to_numpy()
+        r = got[month]
+        assert (r["n_train"], r["n_test"]) == (old.sum(), new.sum())
+        linear = x[new] @ descend(x[old], y[old], 10, 0.1)
+        known = rows[old].groupby(["station_id", "hr"])["cnt"].mean()
+        average = np.array([known.get(key, y[old].mean()) for key in zip(rows["station_id"][new], rows["hr"][new])])
+        for name, p in (("linear", linear), ("average", average)):
+            assert r[f"{name}_mae"] == pytest.approx(np.abs(p - y[new]).mean())
+            wanted = None if (p <= -1).any() else pytest.approx(np.sqrt(np.mean((np.log1p(p) - np.log1p(y[new])) ** 2)))
+            assert r[f"{name}_rmsle"] == wanted
+        assert 0 <= r["tree_mae"] <= y.max()
