@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import path_part
 from tablelearn.functions.text import STOP_WORDS, space_split, word_split, word_tokens
+from tablelearn.operators.joins import join_frequent_apart
 from tablelearn.operators.metrics import classification_summary
+from tablelearn.operators.neighbours import nearest_documents
 from tablelearn.operators.numbering import row_index
 from tablelearn.operators.text import (
     DEFAULT_WIDTH,
@@ -186,6 +188,39 @@ def labeled_post_vectors(spark: SparkSession, data_dir: str, width: int = DEFAUL
     return write_table(sparse_vectors(tfidf(term_counts(toks), idf, m), docs, width=width), f"{out}/vectors")
 
 
+SIMILAR_POSTS_SQL = f"""
+WITH w AS (SELECT t.path, p.split, t.term, t.tfidf FROM ({POST_TFIDF_SQL}) t JOIN {_POSTS_SQL} p USING (path)),
+     n AS (SELECT path, sqrt(sum(tfidf * tfidf)) AS length FROM w GROUP BY path),
+     s AS (SELECT a.path, b.path AS similar_path, sum(a.tfidf * b.tfidf) AS dot
+           FROM w a JOIN w b USING (term) WHERE a.split = 'test' AND b.split = 'train' GROUP BY a.path, b.path),
+     c AS (SELECT s.path, similar_path, round(dot / (x.length * y.length), 9) AS similarity
+           FROM s JOIN n x ON x.path = s.path JOIN n y ON y.path = similar_path WHERE dot > 0)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY similarity DESC, similar_path) AS INTEGER) AS rank, similar_path, similarity
+FROM c WHERE similarity > 0 QUALIFY rank <= 10
+"""
+
+
+def similar_posts(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The ``k`` training messages closest in wording to each test message, by cosine of their TF-IDF vectors; written out.
+
+    Words that only one of two messages has count in its length. A message without words has no neighbours.
+    """
+    out = out_dir or run_folder(spark, "similar_posts")
+    toks = write_table(tokenized(spark, data_dir).filter(F.col("split").isin("train", "test")), f"{out}/tokens")
+    idf, m = _train_idf(toks)
+    idf = write_table(row_index(idf, [F.col("term")], "position"), f"{out}/idf")
+    weight = F.col("tf") * F.coalesce("idf", F.log(F.lit(m + 1.0)))
+    weights = join_frequent_apart(term_counts(toks), idf, "term", "doc_freq").select("path", "position", weight.alias("weight"))
+    # Words that no training message has can't be shared with one.
+    vectors = weights.groupBy(F.col("path").alias("id")).agg(
+        F.collect_list(F.when(F.col("position").isNotNull(), F.struct("position", "weight"))).alias("v"), F.sqrt(F.sum(F.pow("weight", F.lit(2)))).alias("length"))
+    vectors = vectors.join(toks.select(F.col("path").alias("id"), "split"), "id").select(
+        "id", "split", F.col("v.position").alias("positions"), F.col("v.weight").alias("weights"), "length")
+    vectors = write_table(vectors, f"{out}/vectors")
+    found = nearest_documents(vectors.filter(F.col("split") == "test"), vectors.filter(F.col("split") == "train"), k)
+    return write_table(found.select(F.col("id").alias("path"), "rank", F.col("near").alias("similar_path"), "similarity"), f"{out}/similar")
+
+
 LABEL_INDEX_SQL = f"""
 SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS idx
 FROM (SELECT DISTINCT label FROM {_POSTS_SQL} WHERE split = 'train' AND label IS NOT NULL)
