@@ -6,9 +6,9 @@ the longest matching length is tracked; a word is *hit* when it lies inside an o
 never occur in any item cannot hold a match, so a vectorised hash lookup skips them and the
 automaton only walks what remains, on the true words.
 
-The benchmark is cut into blocks of at most ``BLOCK_WORDS`` words. Each block's automaton is
-broadcast, so its size is bounded whatever the size of the benchmark, and every block is held
-against all documents.
+The benchmark is cut into blocks that end with the item that reaches ``BLOCK_WORDS`` words. One block's automaton at a
+time is broadcast and held against all documents, which are written with what was found before the next
+block follows. So a task needs as much memory for many blocks as for one.
 
 Nulls and empty texts have no words and are never hit. Items without words or without an id never
 count as found, though words of an item without an id are hit. Items with the same id count once.
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelearn.llm import texts
+from tablelearn.session import run_folder, write_table
 
 WINDOW = 10
 BLOCK_WORDS = 200_000
@@ -202,19 +203,27 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block
 
     ``items`` has the columns item_id and text. Other columns of ``docs`` stay as they are; one named ``found`` is replaced.
     """
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, None
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text")
-    parts = [_scanner(spark.sparkContext.broadcast(b), window)(F.col("text")) for b in _blocks(items, window, block_words)]
-    if not parts:  # still counts the words
-        parts = [_scanner(spark.sparkContext.broadcast((None, np.zeros(0, np.uint64), 1, 1)), window)(F.col("text"))]
-    names = [f"_found{i}" for i in range(len(parts))]
-    scanned = docs.withColumns(dict(zip(names, parts)))
 
-    def merged(field: str) -> Column:
-        return F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(n)[field] for n in names]))))
-
-    found = F.struct(F.col(names[0])["n_words"].alias("n_words"), *[merged(f).alias(f) for f in ("hits", "cuts", "items")])
-    return scanned.withColumn("found", found).drop(*names)
+    def scanned(rows: DataFrame, block) -> DataFrame:
+        """Add what one block finds to what earlier ones found."""
+        rows = rows.withColumn("_new", _scanner(block, window)(F.col("text")))
+        parts = [F.col(c) for c in ("_new", "_passages") if c in rows.columns]
+        merged = [F.array_sort(F.array_distinct(F.concat(*[p[field] for p in parts]))).alias(field) for field in ("hits", "cuts", "items")]
+        return rows.withColumn("_passages", F.struct(F.col("_new.n_words").alias("n_words"), *merged)).drop("_new")
+
+    rows, shared = docs, None
+    for n, block in enumerate(_blocks(items, window, block_words)):
+        if shared:
+            folder = folder or run_folder(spark, "passages")
+            rows = write_table(rows, f"{folder}/{n}")
+            shared.destroy()
+        shared = spark.sparkContext.broadcast(block)
+        rows = scanned(rows, shared)
+    if not shared:  # still counts the words
+        rows = scanned(rows, spark.sparkContext.broadcast((None, np.zeros(0, np.uint64), 1, 1)))
+    return rows.withColumn("found", F.col("_passages")).drop("_passages")
 
 
 @F.arrow_udf(returnType=T.StringType())

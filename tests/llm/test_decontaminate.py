@@ -39,6 +39,14 @@ def test_words_in_item_windows_match_brute_force(spark, block_words):
         assert (found["n_words"], found["hits"], found["items"]) == brute(row["text"])
 
 
+def test_one_block_at_a_time_is_shared(spark, monkeypatch):
+    seen, share = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda context, value: seen.append(share(context, value)) or seen[-1])
+    docs = spark.createDataFrame(DOCS, "doc_id long, text string")
+    plan = D.find_passages(docs, spark.createDataFrame(ITEMS, "item_id string, text string"), block_words=10)
+    assert len(seen) >= 3 and plan._jdf.queryExecution().optimizedPlan().toString().count("scan(") == 1
+
+
 def test_benchmark_without_items_hits_nothing(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id string, text string")
