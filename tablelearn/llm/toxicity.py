@@ -8,7 +8,7 @@ it into a score from 0 to 1.
 
 Words are weighted by how much likelier they are in toxic texts. A phrase of a lexicon word
 and its left neighbour is an exception when it occurs mainly in texts that aren't toxic. Both are
-learned from at most ``SAMPLE`` labelled rows. Nulls count as empty; empty texts get the score of
+learned from at most ``SAMPLE`` labelled rows, which bounds the lexicon. Nulls count as empty; empty texts get the score of
 texts without any lexicon word.
 """
 
@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from tablelearn.llm.sampling import bounded_sample
 
 SAMPLE = 20_000
-LEXICON_SIZE = 5_000
 #: A word enters the lexicon if it occurs in so many toxic texts and is so many times likelier there.
 MIN_TEXTS, MIN_LIFT = 5, 8.0
 
@@ -122,7 +121,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, flo
     return float(w[0]), float(w[1])
 
 
-def learn_lexicon(labelled: DataFrame, sample: int = SAMPLE, size: int = LEXICON_SIZE) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, sample: int = SAMPLE) -> Lexicon:
     """Learn from rows (doc_id, text, toxic 0/1), of which at most ``sample`` ids are used; null labels are left out."""
     rows = bounded_sample(labelled.where(F.col("toxic").isNotNull()), "doc_id", sample).select("text", "toxic")
     n = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -134,11 +133,11 @@ def learn_lexicon(labelled: DataFrame, sample: int = SAMPLE, size: int = LEXICON
 
     lift = ((F.col("hot") + 0.5) / (toxic + 1)) / ((F.col("cold") + 0.5) / (clean + 1))
     words = (counted(_folded_words(F.col("text"))).where((F.col("hot") >= MIN_TEXTS) & (lift >= MIN_LIFT))
-             .select("term", F.log(lift).alias("weight"), "hot").orderBy(F.desc(F.col("weight") * F.col("hot")), "term").limit(size))
+             .select("term", F.log(lift).alias("weight")).orderBy("term"))
     weights = {r["term"]: r["weight"] for r in words.collect()}
     exceptions = []
     if weights:
-        mild = counted(_phrases(set(weights))).where((F.col("cold") >= MIN_TEXTS) & (lift < 1)).orderBy(F.desc("cold"), "term").limit(size)
+        mild = counted(_phrases(set(weights))).where((F.col("cold") >= MIN_TEXTS) & (lift < 1)).orderBy("term")
         exceptions = [r["term"] for r in mild.collect()]
     lexicon = Lexicon(weights, exceptions)
     seen = rows.select(_strengths(lexicon).alias("x"), F.col("toxic").cast("double").alias("y")).toPandas()

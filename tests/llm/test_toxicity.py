@@ -1,3 +1,5 @@
+from itertools import islice, product
+
 from pyspark.sql import functions as F
 
 from tablelearn.llm import toxicity as X
@@ -25,6 +27,13 @@ def test_words_and_exceptions_are_learned(spark):
     assert X.learn_lexicon(spark.createDataFrame([], "doc_id long, text string, toxic int")).weights == {}
 
 
+def test_a_lexicon_has_any_size(spark):
+    # Made-up words for the test.
+    words = " ".join("".join(w) for w in islice(product("abcdefgh", repeat=5), 6000))
+    rows = [(i, words, 1) for i in range(5)] + [(10 + i, "plain text", 0) for i in range(30)]
+    assert len(X.learn_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int")).weights) == 6000
+
+
 def test_held_out_accuracy(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "toxic")
     rows = X.document_toxicity(spark, sf01).join(labels, "doc_id").where("held_out and toxic is not null").collect()
