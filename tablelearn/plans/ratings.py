@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import timestamp_from_unix
@@ -32,11 +32,23 @@ def quarantine_reason(rating: str = "rating"):
         .when(~F.col(rating).between(1, 5), F.lit("rating_out_of_range"))
 
 
+def _valid_once(raw: DataFrame) -> DataFrame:
+    """Valid rows once each, and whether a row is the only one with ``new_pair`` among those of its user and film.
+
+    Rows are dealt by user and film and sorted there, which takes less memory than tables of all rows seen so far: repeats
+    are rare, so such tables would hold nearly every row.
+    """
+    pair = Window.partitionBy("user_id", "item_id").orderBy("rating", "rated_unix")
+    place = raw.select(*RAW_COLUMNS).filter(rating_is_valid()).select(
+        "*", (F.row_number().over(pair) == 1).alias("new_pair"),
+        *[F.lag(c).over(pair).eqNullSafe(F.col(c)).alias(f"_same_{c}") for c in ("rating", "rated_unix")])
+    return place.where("new_pair or not (_same_rating and _same_rated_unix)").select(*RAW_COLUMNS, "new_pair")
+
+
 def clean_ratings(raw: DataFrame) -> DataFrame:
     """Valid rows once each: exact repeats of all four raw columns dropped, re-ratings kept."""
-    valid = raw.select(*RAW_COLUMNS).filter(rating_is_valid()).dropDuplicates(RAW_COLUMNS)
-    return valid.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"),
-                        timestamp_from_unix(F.col("rated_unix")).alias("rated_at"))
+    return _valid_once(raw).select("user_id", "item_id", F.col("rating").cast("double").alias("rating"),
+                                   timestamp_from_unix(F.col("rated_unix")).alias("rated_at"))
 
 
 def quarantined_ratings(raw: DataFrame) -> DataFrame:
