@@ -290,8 +290,8 @@ def film_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tablelearn.plans.films import lookup_titles
 
-    per_film = read_clean_ratings(spark, data_dir).groupBy("item_id").agg(
+    per_film = _valid_once(read_table(spark, data_dir, "ratings")).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"),
-        F.count_distinct("user_id").alias("n_users"))
+        F.count_if(F.col("new_pair") & F.col("user_id").isNotNull()).alias("n_users"))
     titled = lookup_titles(per_film, read_table(spark, data_dir, "films").select("item_id", "title"))
     return titled.select("item_id", "title", "n_ratings", "mean_rating", "n_users")
