@@ -12,7 +12,7 @@ from tablelearn.functions.columns import extract_year, path_part
 from tablelearn.plans.films import attach_genre_names, genre_dictionary
 from tablelearn.plans.ratings import clean_ratings, quarantined_ratings
 from tablelearn.session import run_folder, write_table
-from tablelearn.sources.files import file_text, list_files, malformed_lines, read_files, scan_delimited, scan_dictionary
+from tablelearn.sources.files import file_text, list_files, parse_once, read_files, scan_dictionary
 from tablelearn.sources.tables import SCHEMAS
 
 
@@ -26,8 +26,9 @@ def ratings_from_files(spark: SparkSession, ratings: str, films: str, genres: st
     """
     out = out_dir or run_folder(spark, "ratings_from_files")
     sources = {"ratings": (ratings, "\t"), "films": (films, "|"), "members": (members, "|")}
-    lines = {name: scan_delimited(spark, path, SCHEMAS[name], sep) for name, (path, sep) in sources.items()}
-    bad = [malformed_lines(spark, path, SCHEMAS[name], sep).withColumn("file", F.lit(name)) for name, (path, sep) in sources.items()]
+    parsed = {name: parse_once(spark, path, SCHEMAS[name], sep, f"{out}/parsed_{name}") for name, (path, sep) in sources.items()}
+    lines = {name: good for name, (good, _) in parsed.items()}
+    bad = [malformed.withColumn("file", F.lit(name)) for name, (_, malformed) in parsed.items()]
     write_table(bad[0].unionByName(bad[1]).unionByName(bad[2]), f"{out}/malformed_lines")
     write_table(quarantined_ratings(lines["ratings"]), f"{out}/quarantined_ratings")
 

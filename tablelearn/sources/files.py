@@ -71,6 +71,17 @@ def malformed_lines(spark: SparkSession, path: str, schema: T.StructType, sep: s
     return _parsed_lines(spark, path, schema, sep).where("reason is not null").select("line", "reason")
 
 
+def parse_once(spark: SparkSession, path: str, schema: T.StructType, sep: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`scan_delimited` and of :func:`malformed_lines`, from a table at ``out`` to which the parsed text is written.
+
+    Parsing costs far more than reading its result, so this suits text that is needed more than once.
+    """
+    good = F.col("reason").isNull()
+    parsed = write_table(_parsed_lines(spark, path, schema, sep).select(
+        F.when(good, F.col("row")).alias("row"), F.when(~good, F.col("line")).alias("line"), "reason"), out)
+    return parsed.where(good).select("row.*"), parsed.where(~good).select("line", "reason")
+
+
 def _filesystem(folder: str):
     """The file system of a path or URI, and the folder's path in it."""
     from pyarrow import fs

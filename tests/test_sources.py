@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelearn.sources.files import (
-    file_manifest, file_text, list_files, malformed_lines, read_files, scan_delimited, scan_dictionary, scan_whole_files)
+    file_manifest, file_text, list_files, malformed_lines, parse_once, read_files, scan_delimited, scan_dictionary, scan_whole_files)
 
 
 def test_delimited_keeps_quotes_and_empty_strings(spark):
@@ -52,6 +52,17 @@ def test_malformed_lines_leave_other_rows_alone(spark):
     assert bad == {("", "wrong_width"), ("3|C", "bad_number"), ("x|D", "bad_number"), ("4|F", "bad_number"), ("999", "bad_number"), ("5|H", "bad_number")}
 
 
+def test_text_needed_twice_is_parsed_once(spark):
+    d = tempfile.mkdtemp()
+    with open(f"{d}/films", "w") as f:  # made-up film lines for the test
+        f.write("1|A|0|1|\n2|B\n\n3|C|x\n|E|1\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("title", T.StringType()), T.StructField("flags", T.ArrayType(T.IntegerType()))])
+    good, bad = parse_once(spark, f"{d}/films", schema, "|", f"{d}/parsed")
+    assert sorted(good.collect(), key=str) == sorted(scan_delimited(spark, f"{d}/films", schema, "|").collect(), key=str)
+    assert sorted(bad.collect()) == sorted(malformed_lines(spark, f"{d}/films", schema, "|").collect()) and bad.count() == 2
+    assert all("/parsed/" in path for table in (good, bad) for path in table.inputFiles())
+
+
 def test_fields_after_a_list_count_from_the_end(spark):
     d = tempfile.mkdtemp()
     with open(f"{d}/pages", "w") as f:
