@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablelearn.operators.als import fit_als
 from tablelearn.operators.bayes import fit_naive_bayes
 from tablelearn.operators.clustering import Centres, assign_clusters, cluster_members, clustering_cost, fit_kmeans
-from tablelearn.operators.factors import fit_als, factor_table, recommend_top_k, score_pairs
+from tablelearn.operators.factors import factor_table, recommend_top_k, score_pairs
 from tablelearn.operators.text import NaiveBayesTextModel, document_frequencies, term_counts, tfidf, word_vectors
 from tablelearn.plans import hourly, pages, posts
 
